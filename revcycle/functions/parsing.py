@@ -18,7 +18,7 @@ def _col(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text as a date; NULL for any other form or an impossible date."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_plain_number(c: str | Column) -> Column:

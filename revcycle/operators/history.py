@@ -54,6 +54,17 @@ def empty_history(spark: SparkSession, data_schema: T.StructType, audit: AuditCo
     return spark.createDataFrame([], history_schema(data_schema, audit))
 
 
+def initial_history(batch: DataFrame, stamp: Column, audit: AuditColumns = AuditColumns()) -> DataFrame:
+    """The result of merging ``batch`` into an empty history: every row inserted as current.
+
+    Equal to :func:`scd2_merge` on an empty history, without the join.
+    """
+    stamp = stamp.cast(audit.stamp_type)
+    return batch.select(
+        "*", stamp.alias(audit.inserted), stamp.alias(audit.modified), F.lit(True).alias(audit.current)
+    )
+
+
 def rows_differ(left_prefix: str, right_prefix: str, columns: Sequence[str], null_safe: bool = True) -> Column:
     """True when some column differs between two prefixed copies of a row.
 

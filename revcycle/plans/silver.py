@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcycle.functions import parse_iso_date, source_scoped_key, utc_midnight
-from revcycle.operators.history import AuditColumns, empty_history, scd2_merge, upsert_in_place
+from revcycle.operators.history import AuditColumns, initial_history, scd2_merge, upsert_in_place
 from revcycle.operators.quality import FLAG, quarantine_condition
 from revcycle.operators.versions import latest_per_key
 
@@ -64,7 +64,7 @@ def merge_history(
 ) -> DataFrame:
     batch = stage_batch(spec, raw)
     if history is None:
-        history = empty_history(raw.sparkSession, batch.schema, spec.audit)
+        return initial_history(batch, F.lit(stamp), spec.audit)
     return scd2_merge(
         history,
         batch,
