@@ -34,3 +34,16 @@ def source_prefixed_key(
         F.lit(other_prefix)
     )
     return F.concat(prefix, _col(id_col))
+
+
+def scoped_key_sql(id_col: str, source_col: str = "datasource") -> str:
+    """SQL form of :func:`source_scoped_key`."""
+    return f"concat(`{id_col}`, '-', `{source_col}`)"
+
+
+def prefixed_key_sql(id_col: str, source_col: str = "datasource") -> str:
+    """SQL form of :func:`source_prefixed_key` with the default prefixes."""
+    return (
+        f"concat(CASE WHEN `{source_col}` = '{PRIMARY_SOURCE}' THEN '{PRIMARY_PREFIX}' "
+        f"ELSE '{OTHER_PREFIX}' END, `{id_col}`)"
+    )

@@ -15,6 +15,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def iso_date_sql(text: str) -> str:
+    """SQL form of :func:`parse_iso_date` for a column name or expression."""
+    return f"CASE WHEN {text} RLIKE '{ISO_DATE_PATTERN}' THEN try_to_date({text}, 'yyyy-MM-dd') END"
+
+
+def utc_midnight_sql(d: str) -> str:
+    return f"timestamp_seconds(CAST(unix_date({d}) AS bigint) * 86400)"
+
+
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text as a date; NULL for any other form or an impossible date."""
     text = _col(c)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcycle.operators.versions import version_rank
+from revcycle.operators.versions import rank_sql
 
 
 @dataclass(frozen=True)
@@ -110,56 +110,53 @@ def scd2_merge(
     """
     data_cols = list(batch.columns)
     hist_cols = data_cols + audit.names
+    types = {f.name: f.dataType.simpleString() for f in history.schema.fields}
     stamp = stamp.cast(audit.stamp_type)
-    cur = F.col(audit.current)
-    k = F.col(key)
+    cur = f"coalesce(`{audit.current}`, FALSE)"
 
-    expired = history.where(~F.coalesce(cur, F.lit(False))).select(hist_cols)
-    live = history.where(F.coalesce(cur, F.lit(False)))
-    live_keyed = live.where(k.isNotNull())
-    live_null = live.where(k.isNull()).select(hist_cols)
+    expired = history.where(f"NOT {cur}").select(*hist_cols)
+    live_keyed = history.where(f"{cur} AND `{key}` IS NOT NULL")
+    live_null = history.where(f"{cur} AND `{key}` IS NULL").select(*hist_cols)
 
-    h = live_keyed.select(*[F.col(c).alias("h_" + c) for c in hist_cols], F.lit(True).alias("_in_h"))
-    b = batch.where(k.isNotNull()).select(*[F.col(c).alias("b_" + c) for c in data_cols], F.lit(True).alias("_in_b"))
-    joined = h.join(b, F.col("h_" + key) == F.col("b_" + key), "full_outer")
+    h = live_keyed.selectExpr(*[f"`{c}` AS `h_{c}`" for c in hist_cols], "TRUE AS _in_h")
+    b = batch.where(f"`{key}` IS NOT NULL").selectExpr(*[f"`{c}` AS `b_{c}`" for c in data_cols], "TRUE AS _in_b")
+    joined = h.join(b, F.col("h_" + key) == F.col("b_" + key), "full_outer").withColumn("_stamp", stamp)
 
-    in_h = F.coalesce(F.col("_in_h"), F.lit(False))
-    in_b = F.coalesce(F.col("_in_b"), F.lit(False))
-    changed = in_h & in_b & rows_differ("h_", "b_", tracked)
+    differs = " OR ".join(f"NOT (`h_{c}` <=> `b_{c}`)" for c in tracked) or "FALSE"
+    changed = f"(coalesce(_in_h, FALSE) AND coalesce(_in_b, FALSE) AND ({differs}))"
     if newer_by is not None:
-        changed = changed & (
-            version_rank(newer_by, tracked, "b_") > version_rank(newer_by, tracked, "h_")
-        )
-
-    types = {f.name: f.dataType for f in history.schema.fields}
+        changed = f"({changed} AND {rank_sql(newer_by, tracked, 'b_')} > {rank_sql(newer_by, tracked, 'h_')})"
+    joined = joined.selectExpr("*", f"{changed} AS _changed")
 
-    def kept(c: str) -> Column:
+    def kept(c: str) -> str:
         if c == audit.current:
-            v = F.when(changed, F.lit(False)).otherwise(F.col("h_" + c))
+            v = f"CASE WHEN _changed THEN FALSE ELSE `h_{c}` END"
         elif c == audit.modified:
-            v = F.when(changed, stamp).otherwise(F.col("h_" + c))
+            v = f"CASE WHEN _changed THEN _stamp ELSE `h_{c}` END"
         else:
-            v = F.col("h_" + c)
-        return v.cast(types[c]).alias(c)
+            v = f"`h_{c}`"
+        return f"'{c}', CAST({v} AS {types[c]})"
 
-    def inserted(c: str) -> Column:
+    def inserted(c: str) -> str:
         if c == audit.current:
-            v = F.lit(True)
+            v = "TRUE"
         elif c in (audit.inserted, audit.modified):
-            v = stamp
+            v = "_stamp"
         else:
-            v = F.col("b_" + c)
-        return v.cast(types[c]).alias(c)
+            v = f"`b_{c}`"
+        return f"'{c}', CAST({v} AS {types[c]})"
 
-    insert_when = in_b & (~in_h | changed) if replace_changed else in_b & ~in_h
-    keep_row = F.when(in_h, F.struct(*[kept(c) for c in hist_cols]))
-    new_row = F.when(insert_when, F.struct(*[inserted(c) for c in hist_cols]))
-    merged = joined.select(F.inline(F.filter(F.array(keep_row, new_row), lambda r: r.isNotNull())))
+    new_when = "coalesce(_in_b, FALSE) AND (NOT coalesce(_in_h, FALSE) OR _changed)" if replace_changed else (
+        "coalesce(_in_b, FALSE) AND NOT coalesce(_in_h, FALSE)"
+    )
+    keep_row = f"CASE WHEN coalesce(_in_h, FALSE) THEN named_struct({', '.join(kept(c) for c in hist_cols)}) END"
+    new_row = f"CASE WHEN {new_when} THEN named_struct({', '.join(inserted(c) for c in hist_cols)}) END"
+    merged = joined.selectExpr(f"inline(filter(array({keep_row}, {new_row}), r -> r IS NOT NULL))")
 
-    stored_null = history.where(k.isNull()).select(data_cols)
-    batch_null = batch.where(k.isNull()).dropDuplicates()
+    stored_null = history.where(f"`{key}` IS NULL").select(*data_cols)
+    batch_null = batch.where(f"`{key}` IS NULL").dropDuplicates()
     new_null = _null_safe_match(batch_null, stored_null, data_cols, "left_anti").select(
-        *[F.col(c) for c in data_cols],
+        *data_cols,
         stamp.alias(audit.inserted),
         stamp.alias(audit.modified),
         F.lit(True).alias(audit.current),

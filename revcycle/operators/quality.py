@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +10,23 @@ from pyspark.sql import functions as F
 FLAG = "is_quarantined"
 
 
-def quarantine_condition(required: Iterable[str], null_words: dict[str, Iterable[str]] | None = None) -> Column:
-    """True when a required column is NULL or holds a sentinel word (compared case-insensitively).
+def quarantine_sql(required: Iterable[str], null_words: dict[str, Iterable[str]] | None = None) -> str:
+    """SQL: true when a required column is NULL or holds a sentinel word (compared case-insensitively).
 
     The result is never NULL: a NULL comparison counts as "not a sentinel".
     """
-    tests: list[Column] = [F.col(c).isNull() for c in required]
+    tests = [f"`{c}` IS NULL" for c in required]
     for column, words in (null_words or {}).items():
-        lowered = [w.lower() for w in words]
-        tests.append(F.coalesce(F.lower(F.col(column)).isin(lowered), F.lit(False)))
+        listed = ", ".join("'" + w.lower().replace("'", "''") + "'" for w in words)
+        tests.append(f"coalesce(lower(`{column}`) IN ({listed}), FALSE)")
     if not tests:
-        return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
+        return "FALSE"
+    return f"coalesce({' OR '.join(tests)}, FALSE)"
+
+
+def quarantine_condition(required: Iterable[str], null_words: dict[str, Iterable[str]] | None = None) -> Column:
+    """Column form of :func:`quarantine_sql`."""
+    return F.expr(quarantine_sql(required, null_words))
 
 
 def quarantine_flag(
@@ -37,9 +41,9 @@ def quarantine_flag(
 
 def current_clean_rows(df: DataFrame, current: str | None = "is_current", flag: str | None = FLAG) -> DataFrame:
     """Rows that are current and not quarantined, using whichever flags the table has."""
-    cond = F.lit(True)
+    tests = ["TRUE"]
     if current and current in df.columns:
-        cond = cond & F.col(current)
+        tests.append(f"`{current}`")
     if flag and flag in df.columns:
-        cond = cond & ~F.col(flag)
-    return df.where(cond)
+        tests.append(f"NOT `{flag}`")
+    return df.where(" AND ".join(tests))

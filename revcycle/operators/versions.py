@@ -11,24 +11,24 @@ before the shuffle: a key with many versions sends one row per partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _struct_of(order: Sequence[str], columns: Sequence[str], prefix: str = "") -> Column:
-    fields = [F.col(prefix + c).alias(f"_o{i}") for i, c in enumerate(order)]
-    fields += [F.col(prefix + c).alias(f"_c{i}") for i, c in enumerate(columns)]
-    return F.struct(*fields)
-
-
-def version_rank(order: Sequence[str], columns: Sequence[str], prefix: str = "") -> Column:
-    """A comparable struct: ordering columns first, then every column in table order.
+def rank_sql(order: Sequence[str], columns: Sequence[str], prefix: str = "") -> str:
+    """SQL struct comparing ordering columns first, then every column in table order.
 
     Struct comparison treats NULL fields as lowest.
     """
-    return _struct_of(order, columns, prefix)
+    fields = [f"`{prefix}{c}` AS _o{i}" for i, c in enumerate(order)]
+    fields += [f"`{prefix}{c}` AS _c{i}" for i, c in enumerate(columns)]
+    return f"struct({', '.join(fields)})"
+
+
+def version_rank(order: Sequence[str], columns: Sequence[str], prefix: str = "") -> Column:
+    """Column form of :func:`rank_sql`."""
+    return F.expr(rank_sql(order, columns, prefix))
 
 
 def latest_per_key(
@@ -46,14 +46,14 @@ def latest_per_key(
     ties = list(tie_columns) if tie_columns is not None else columns
     rest = [c for c in columns if c not in ties]
     ranked_cols = ties + rest
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
     best = keyed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.max(_struct_of(order, ranked_cols)).alias("_best")
+        F.expr(f"max({rank_sql(order, ranked_cols)}) AS _best")
     )
     index = {c: i for i, c in enumerate(ranked_cols)}
-    return best.select(*[F.col(f"_best._c{index[c]}").alias(c) for c in columns])
+    return best.selectExpr(*[f"_best._c{index[c]} AS `{c}`" for c in columns])
 
 
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a NULL in some key column, one per distinct content."""
-    return df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).dropDuplicates()
+    return df.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).dropDuplicates()

@@ -63,7 +63,7 @@ def month_end_ar_snapshots(fact: DataFrame, as_of: date, first_month_end: date =
     ).select("*", F.last_day("m0").alias("m"))
     early = early.where(
         (days_between("ServiceDate", "m") <= 120) & (F.col("m") >= first_m) & (F.col("m") <= last_m)
-    ).select("m", ar_category(days_between("ServiceDate", "m")).alias("cat"), balance_at(F.col("m")).alias("bal"))
+    ).select("m", F.expr(ar_category("datediff(m, ServiceDate)")).alias("cat"), balance_at(F.col("m")).alias("bal"))
     early_sum = early.where(F.col("bal") > 0).groupBy("m", "cat").agg(
         F.count(F.lit(1)).alias("n"), F.sum("bal").alias("s")
     )

@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions import source_prefixed_key, source_scoped_key
+from revcycle.functions import source_scoped_key
+from revcycle.functions.keys import prefixed_key_sql, scoped_key_sql
 from revcycle.operators.quality import current_clean_rows
 
 
@@ -73,13 +74,12 @@ FACT_COLUMNS = [
 def fact_transactions(silver_transactions: DataFrame, run_ts: datetime) -> DataFrame:
     """Current, clean billing lines with computed keys to the patient, provider and department."""
     rows = current_clean_rows(silver_transactions)
-    return rows.select(
+    return rows.selectExpr(
         "TransactionID", "SRC_TransactionID", "EncounterID",
-        source_scoped_key("PatientID").alias("FK_PatientID"),
-        source_prefixed_key("ProviderID").alias("FK_ProviderID"),
-        source_scoped_key("DeptID").alias("FK_DeptID"),
+        f"{scoped_key_sql('PatientID')} AS FK_PatientID",
+        f"{prefixed_key_sql('ProviderID')} AS FK_ProviderID",
+        f"{scoped_key_sql('DeptID')} AS FK_DeptID",
         "ICDCode",
-        F.col("ProcedureCode").cast("string").alias("ProcedureCode"),
+        "CAST(ProcedureCode AS string) AS ProcedureCode",
         "VisitType", "ServiceDate", "PaidDate", "Amount", "PaidAmount", "AmountType", "ClaimID", "datasource",
-        F.lit(run_ts).cast("timestamp").alias("refreshed_at"),
-    )
+    ).withColumn("refreshed_at", F.lit(run_ts).cast("timestamp"))

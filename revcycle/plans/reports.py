@@ -16,6 +16,8 @@ dimension is at most as large as the dimension.  Reports grouped by dimension
 attributes aggregate the fact by its foreign keys first (partial aggregation
 before the shuffle), join the small aggregate to the dimension, and re-group.
 Money is summed exactly as decimals; ratios round half-up from exact values.
+Expressions are written as SQL text: Catalyst sees the same plan, and the
+driver builds it with a handful of calls.
 """
 
 from __future__ import annotations
@@ -23,40 +25,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions import days_between, money, ratio_half_up
+from revcycle.functions.measures import money_sql, ratio_sql
 
 DEFAULT_AS_OF = date(2026, 6, 30)
 
+AMOUNT = money_sql("Amount")
+PAID = money_sql("PaidAmount")
+COLLECTED = f"coalesce({PAID}, CAST(0 AS decimal(18,4)))"
+IS_PAID = "PaidDate IS NOT NULL"
+
+
+def within(days: int) -> str:
+    """SQL test: the line has a PaidDate and was paid at most ``days`` days after service."""
+    return f"({IS_PAID} AND lag <= {days})"
+
 
 # --- shared steps ------------------------------------------------------------
 
 def trailing_months(df: DataFrame, months: int, as_of: date, column: str = "ServiceDate") -> DataFrame:
     """Rows on or after ``as_of`` minus ``months`` calendar months (month end clamped); no upper bound."""
-    return df.where(F.col(column) >= F.add_months(F.lit(as_of), -months))
+    return df.where(F.expr(f"{column} >= add_months(DATE'{as_of.isoformat()}', -{months})"))
 
 
 def with_measures(fact: DataFrame, as_of: date) -> DataFrame:
     """Add lag, age and the exact open balance once, for every later expression."""
-    return fact.withColumns(
-        {
-            "lag": days_between("ServiceDate", "PaidDate"),
-            "age": days_between("ServiceDate", F.lit(as_of)),
-            "balance": money("Amount") - F.coalesce(money("PaidAmount"), F.lit(0).cast("decimal(18,4)")),
-        }
+    return fact.selectExpr(
+        "*",
+        "datediff(PaidDate, ServiceDate) AS lag",
+        f"datediff(DATE'{as_of.isoformat()}', ServiceDate) AS age",
+        f"{AMOUNT} - {COLLECTED} AS balance",
     )
 
 
 def open_balances(df: DataFrame) -> DataFrame:
     """Lines with a positive open balance (a NULL Amount gives no balance)."""
-    return df.where(F.col("balance") > 0)
+    return df.where("balance > 0")
 
 
 def key_multiplicity(dim: DataFrame, key: str, name: str) -> DataFrame:
     """One row per dimension key with the number of dimension rows holding it."""
-    return dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{name}_key")).agg(
+    return dim.where(f"{key} IS NOT NULL").groupBy(F.col(key).alias(f"_{name}_key")).agg(
         F.count(F.lit(1)).alias(f"_{name}_k")
     )
 
@@ -64,46 +75,42 @@ def key_multiplicity(dim: DataFrame, key: str, name: str) -> DataFrame:
 def weight_by_left_joins(fact: DataFrame, lookups: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Add ``w``: the number of rows a chain of left joins would make of each line."""
     out = fact
-    weight: Column = F.lit(1).cast("bigint")
+    factors = []
     for i, (fk, dim, key) in enumerate(lookups):
         name = f"d{i}"
-        mult = key_multiplicity(dim, key, name)
-        out = out.join(mult, F.col(fk) == F.col(f"_{name}_key"), "left")
-        weight = weight * F.coalesce(F.col(f"_{name}_k"), F.lit(1))
-    return out.withColumn("w", weight)
-
+        out = out.join(key_multiplicity(dim, key, name), F.col(fk) == F.col(f"_{name}_key"), "left")
+        factors.append(f"coalesce(_{name}_k, 1)")
+    return out.selectExpr("*", f"CAST({' * '.join(factors) or '1'} AS bigint) AS w")
 
-def paid_within(days: int) -> Column:
-    return F.col("PaidDate").isNotNull() & (F.col("lag") <= days)
 
+def label_order(column: str, labels: Sequence[str]) -> str:
+    """SQL sort key placing labels in business order (unknown labels last)."""
+    cases = " ".join(f"WHEN {column} = '{label}' THEN {i}" for i, label in enumerate(labels))
+    return f"CASE {cases} ELSE {len(labels)} END"
 
-def wsum(x: Column) -> Column:
-    """Weighted sum (weight column ``w``); NULL when every ``x`` is NULL."""
-    return F.sum(x * F.col("w"))
 
+def bucket(value: str, edges: Sequence[tuple[int, str]], otherwise: str) -> str:
+    """SQL: the label of the first ``value <= edge``; NULL falls to ``otherwise``."""
+    cases = " ".join(f"WHEN {value} <= {edge} THEN '{label}'" for edge, label in edges)
+    return f"CASE {cases} ELSE '{otherwise}' END"
 
-def wcount(cond: Column | None = None) -> Column:
-    return F.sum(F.col("w") if cond is None else F.when(cond, F.col("w")).otherwise(0)).cast("bigint")
 
+def _agg(df: DataFrame, keys: Sequence[str], exprs: Sequence[str]) -> DataFrame:
+    grouped = df.groupBy(*[F.expr(k) for k in keys]) if keys else df.groupBy()
+    return grouped.agg(*[F.expr(e) for e in exprs])
 
-def label_order(column: str, labels: Sequence[str]) -> Column:
-    """Sort key placing labels in business order (unknown labels last)."""
-    expr = F.lit(len(labels))
-    for i, label in reversed(list(enumerate(labels))):
-        expr = F.when(F.col(column) == F.lit(label), F.lit(i)).otherwise(expr)
-    return expr
 
-
-def bucket(value: Column, edges: Sequence[tuple[int, str]], otherwise: str) -> Column:
-    """First ``value <= edge`` wins; NULL falls to ``otherwise``."""
-    expr = F.lit(otherwise)
-    for edge, label in reversed(list(edges)):
-        expr = F.when(value <= edge, F.lit(label)).otherwise(expr)
-    return expr
-
-
-def as_double(c: Column) -> Column:
-    return c.cast("double")
+def _ordered(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort by SQL expressions, each optionally followed by ``DESC NULLS LAST`` or ``DESC``."""
+    cols = []
+    for k in keys:
+        if k.endswith(" DESC NULLS LAST"):
+            cols.append(F.expr(k[: -len(" DESC NULLS LAST")]).desc_nulls_last())
+        elif k.endswith(" DESC"):
+            cols.append(F.expr(k[: -len(" DESC")]).desc())
+        else:
+            cols.append(F.expr(k))
+    return df.orderBy(*cols)
 
 
 # --- collection turnaround --------------------------------------------------
@@ -119,26 +126,32 @@ def collection_turnaround(
     lines = weight_by_left_joins(
         lines, [("FK_DeptID", dim_department, "Dept_Id"), ("FK_ProviderID", dim_provider, "ProviderID")]
     )
-    lag_bucket = bucket(F.col("lag"), [(30, "0-30 days"), (60, "31-60 days"), (90, "61-90 days")], "90+ days")
-    days = F.when(F.col("PaidDate").isNull(), F.col("age")).otherwise(F.col("lag"))
-    lines = lines.withColumns(
-        {"aging_bucket": F.when(F.col("PaidDate").isNull(), F.lit("Unpaid")).otherwise(lag_bucket), "days": days}
+    lag_bucket = bucket("lag", [(30, "0-30 days"), (60, "31-60 days"), (90, "61-90 days")], "90+ days")
+    lines = lines.selectExpr(
+        "*",
+        f"CASE WHEN PaidDate IS NULL THEN 'Unpaid' ELSE {lag_bucket} END AS aging_bucket",
+        "CASE WHEN PaidDate IS NULL THEN age ELSE lag END AS days",
     )
-    agg = lines.groupBy("aging_bucket").agg(
-        wcount().alias("transaction_count"),
-        wsum(money("Amount")).alias("billed"),
-        wsum(F.coalesce(money("PaidAmount"), F.lit(0))).alias("collected"),
-        wsum(F.col("days")).alias("day_sum"),
-        wcount(F.col("days").isNotNull()).alias("day_n"),
+    agg = _agg(
+        lines,
+        ["aging_bucket"],
+        [
+            "CAST(sum(w) AS bigint) AS transaction_count",
+            f"sum({AMOUNT} * w) AS billed",
+            f"sum({COLLECTED} * w) AS collected",
+            "sum(days * w) AS day_sum",
+            "sum(CASE WHEN days IS NOT NULL THEN w ELSE 0 END) AS day_n",
+        ],
     )
-    return agg.select(
+    out = agg.selectExpr(
         "aging_bucket",
         "transaction_count",
-        as_double(F.col("billed")).alias("total_billed"),
-        as_double(F.col("collected")).alias("total_collected"),
-        ratio_half_up(F.col("collected") * 100, F.col("billed"), 2).alias("collection_rate"),
-        ratio_half_up(F.col("day_sum"), F.col("day_n"), 1).alias("avg_days_to_payment"),
-    ).orderBy(label_order("aging_bucket", TURNAROUND_BUCKETS))
+        "CAST(billed AS double) AS total_billed",
+        "CAST(collected AS double) AS total_collected",
+        f"{ratio_sql('collected * 100', 'billed', 2)} AS collection_rate",
+        f"{ratio_sql('day_sum', 'day_n', 1)} AS avg_days_to_payment",
+    )
+    return _ordered(out, label_order("aging_bucket", TURNAROUND_BUCKETS))
 
 
 # --- aged receivables --------------------------------------------------------
@@ -146,7 +159,8 @@ def collection_turnaround(
 AR_CATEGORIES = ["Current (0-30)", "Past Due (31-60)", "Past Due (61-90)", "Past Due (91-120)", "Past Due (120+)"]
 
 
-def ar_category(age: Column) -> Column:
+def ar_category(age: str) -> str:
+    """SQL: the receivables age bucket of an age in days (NULL lands in the oldest)."""
     return bucket(age, [(30, AR_CATEGORIES[0]), (60, AR_CATEGORIES[1]), (90, AR_CATEGORIES[2]), (120, AR_CATEGORIES[3])], AR_CATEGORIES[4])
 
 
@@ -154,17 +168,20 @@ def aged_receivables(fact: DataFrame, dim_department: DataFrame, as_of: date = D
     """Open balances over all dates by age bucket, with each bucket's share of the total."""
     lines = open_balances(with_measures(fact, as_of))
     lines = weight_by_left_joins(lines, [("FK_DeptID", dim_department, "Dept_Id")])
-    agg = lines.groupBy(ar_category(F.col("age")).alias("ar_aging_category")).agg(
-        wcount().alias("claim_count"), wsum(F.col("balance")).alias("ar")
+    agg = _agg(
+        lines,
+        [f"{ar_category('age')} AS ar_aging_category"],
+        ["CAST(sum(w) AS bigint) AS claim_count", "sum(balance * w) AS ar"],
     )
-    total = F.sum("ar").over(Window.partitionBy())
-    return agg.select(
+    agg = agg.withColumn("total", F.sum("ar").over(Window.partitionBy()))
+    out = agg.selectExpr(
         "ar_aging_category",
         "claim_count",
-        as_double(F.col("ar")).alias("total_ar"),
-        ratio_half_up(F.col("ar") * 100, total, 2).alias("ar_percentage"),
-        ratio_half_up(F.col("ar"), F.col("claim_count"), 2).alias("avg_outstanding_per_claim"),
-    ).orderBy(label_order("ar_aging_category", AR_CATEGORIES))
+        "CAST(ar AS double) AS total_ar",
+        f"{ratio_sql('ar * 100', 'total', 2)} AS ar_percentage",
+        f"{ratio_sql('ar', 'claim_count', 2)} AS avg_outstanding_per_claim",
+    )
+    return _ordered(out, label_order("ar_aging_category", AR_CATEGORIES))
 
 
 # --- monthly collections -----------------------------------------------------
@@ -172,91 +189,93 @@ def aged_receivables(fact: DataFrame, dim_department: DataFrame, as_of: date = D
 def monthly_collections(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """Month-by-month billed, collected, rate and cumulative 30/60/90-day collection shares."""
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    paid = F.col("PaidDate").isNotNull()
-    agg = lines.groupBy(F.date_format("ServiceDate", "yyyy-MM").alias("service_month")).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(money("Amount")).alias("billed"),
-        F.sum(F.coalesce(money("PaidAmount"), F.lit(0))).alias("collected"),
-        F.count_if(paid_within(30)).alias("n30"),
-        F.count_if(paid_within(60)).alias("n60"),
-        F.count_if(paid_within(90)).alias("n90"),
-        F.sum(F.when(paid, F.col("lag"))).alias("lag_sum"),
-        F.count_if(paid).alias("paid_n"),
+    agg = _agg(
+        lines,
+        ["date_format(ServiceDate, 'yyyy-MM') AS service_month"],
+        [
+            "count(1) AS total_transactions",
+            f"sum({AMOUNT}) AS billed",
+            f"sum({COLLECTED}) AS collected",
+            f"count_if({within(30)}) AS n30",
+            f"count_if({within(60)}) AS n60",
+            f"count_if({within(90)}) AS n90",
+            f"sum(CASE WHEN {IS_PAID} THEN lag END) AS lag_sum",
+            f"count_if({IS_PAID}) AS paid_n",
+        ],
     )
-    n = F.col("total_transactions")
-    return agg.select(
+    out = agg.selectExpr(
         "service_month",
         "total_transactions",
-        as_double(F.col("billed")).alias("total_billed"),
-        as_double(F.col("collected")).alias("total_collected"),
-        ratio_half_up(F.col("collected") * 100, F.col("billed"), 2).alias("overall_collection_rate"),
-        ratio_half_up(F.col("n30") * 100, n, 2).alias("pct_collected_30_days"),
-        ratio_half_up(F.col("n60") * 100, n, 2).alias("pct_collected_60_days"),
-        ratio_half_up(F.col("n90") * 100, n, 2).alias("pct_collected_90_days"),
-        ratio_half_up(F.col("lag_sum"), F.col("paid_n"), 1).alias("avg_collection_days"),
-    ).orderBy("service_month")
+        "CAST(billed AS double) AS total_billed",
+        "CAST(collected AS double) AS total_collected",
+        f"{ratio_sql('collected * 100', 'billed', 2)} AS overall_collection_rate",
+        f"{ratio_sql('n30 * 100', 'total_transactions', 2)} AS pct_collected_30_days",
+        f"{ratio_sql('n60 * 100', 'total_transactions', 2)} AS pct_collected_60_days",
+        f"{ratio_sql('n90 * 100', 'total_transactions', 2)} AS pct_collected_90_days",
+        f"{ratio_sql('lag_sum', 'paid_n', 1)} AS avg_collection_days",
+    )
+    return out.orderBy("service_month")
 
 
 # --- department and provider performance ------------------------------------
 
-def _performance_partials(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Decomposable per-key sums; re-aggregating them gives any coarser grouping."""
-    paid = F.col("PaidDate").isNotNull()
-    return lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(money("Amount")).alias("billed"),
-        F.sum(F.coalesce(money("PaidAmount"), F.lit(0))).alias("collected"),
-        F.count_if(paid_within(30)).alias("n30"),
-        F.count_if(paid_within(90)).alias("n90"),
-        F.sum(F.when((F.col("balance") > 0) & (F.col("age") > 90), F.col("balance")).otherwise(0)).alias("ar90"),
-        F.sum(F.when(paid, F.col("lag"))).alias("lag_sum"),
-        F.count_if(paid).alias("paid_n"),
-    )
+PARTIALS = [
+    "count(1) AS n",
+    f"sum({AMOUNT}) AS billed",
+    f"sum({COLLECTED}) AS collected",
+    f"count_if({within(30)}) AS n30",
+    f"count_if({within(90)}) AS n90",
+    "sum(CASE WHEN balance > 0 AND age > 90 THEN balance ELSE 0 END) AS ar90",
+    f"sum(CASE WHEN {IS_PAID} THEN lag END) AS lag_sum",
+    f"count_if({IS_PAID}) AS paid_n",
+]
+PARTIAL_NAMES = ["n", "billed", "collected", "n30", "n90", "ar90", "lag_sum", "paid_n"]
 
 
-def _regroup(partials: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    return partials.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.sum("billed").alias("billed"),
-        F.sum("collected").alias("collected"),
-        F.sum("n30").alias("n30"),
-        F.sum("n90").alias("n90"),
-        F.sum("ar90").alias("ar90"),
-        F.sum("lag_sum").alias("lag_sum"),
-        F.sum("paid_n").alias("paid_n"),
-    )
+def _regroup(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Re-aggregate decomposable partial sums to a coarser grouping."""
+    return _agg(partials, keys, [f"sum({c}) AS {c}" for c in PARTIAL_NAMES])
 
 
-def rating(n_within: Column, n: Column, bands: Sequence[tuple[int, str]], otherwise: str) -> Column:
-    """Label from the exact share ``n_within / n`` (in percent) against ``>=`` thresholds."""
-    expr = F.lit(otherwise)
-    for threshold, label in reversed(list(bands)):
-        expr = F.when((n > 0) & (n_within * 100 >= n * threshold), F.lit(label)).otherwise(expr)
-    return expr
+def rating_sql(n_within: str, n: str, bands: Sequence[tuple[int, str]], otherwise: str) -> str:
+    """SQL label from the exact share ``n_within / n`` (in percent) against ``>=`` thresholds."""
+    cases = " ".join(f"WHEN {n} > 0 AND {n_within} * 100 >= {n} * {t} THEN '{label}'" for t, label in bands)
+    return f"CASE {cases} ELSE '{otherwise}' END"
 
 
 DEPARTMENT_RATINGS = [(93, "Excellent"), (80, "Good"), (70, "Fair")]
 
+PERFORMANCE_COLUMNS = {
+    "billed": f"{ratio_sql('billed', '1', 2)}",
+    "collected": f"{ratio_sql('collected', '1', 2)}",
+    "rate": f"{ratio_sql('collected * 100', 'billed', 2)}",
+    "p30": f"{ratio_sql('n30 * 100', 'n', 2)}",
+    "p90": f"{ratio_sql('n90 * 100', 'n', 2)}",
+    "ar90": f"{ratio_sql('ar90', '1', 2)}",
+    "days": f"{ratio_sql('lag_sum', 'paid_n', 1)}",
+}
+
 
 def department_performance(fact: DataFrame, dim_department: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     """Per department name: rates, aged receivables and a rating from the 30-day share."""
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    partials = _performance_partials(lines, ["FK_DeptID"])
+    partials = _agg(lines, ["FK_DeptID"], PARTIALS)
     joined = partials.join(dim_department.select("Dept_Id", "Name"), F.col("FK_DeptID") == F.col("Dept_Id"), "inner")
-    agg = _regroup(joined, [F.col("Name").alias("Department")])
-    n = F.col("n")
-    return agg.select(
+    agg = _regroup(joined, ["Name AS Department"])
+    c = PERFORMANCE_COLUMNS
+    out = agg.selectExpr(
         "Department",
-        n.alias("total_claims"),
-        ratio_half_up(F.col("billed"), F.lit(1), 2).alias("total_billed"),
-        ratio_half_up(F.col("collected"), F.lit(1), 2).alias("total_collected"),
-        ratio_half_up(F.col("collected") * 100, F.col("billed"), 2).alias("collection_rate"),
-        ratio_half_up(F.col("n30") * 100, n, 2).alias("pct_30_day_collection"),
-        ratio_half_up(F.col("n90") * 100, n, 2).alias("pct_90_day_collection"),
-        ratio_half_up(F.col("ar90"), F.lit(1), 2).alias("ar_over_90_days"),
-        ratio_half_up(F.col("lag_sum"), F.col("paid_n"), 1).alias("avg_collection_days"),
-        rating(F.col("n30"), n, DEPARTMENT_RATINGS, "Needs Improvement").alias("performance_rating"),
-    ).orderBy(F.col("collection_rate").desc_nulls_last(), F.col("Department"))
+        "n AS total_claims",
+        f"{c['billed']} AS total_billed",
+        f"{c['collected']} AS total_collected",
+        f"{c['rate']} AS collection_rate",
+        f"{c['p30']} AS pct_30_day_collection",
+        f"{c['p90']} AS pct_90_day_collection",
+        f"{c['ar90']} AS ar_over_90_days",
+        f"{c['days']} AS avg_collection_days",
+        f"{rating_sql('n30', 'n', DEPARTMENT_RATINGS, 'Needs Improvement')} AS performance_rating",
+    )
+    return _ordered(out, "collection_rate DESC NULLS LAST", "Department")
 
 
 def provider_efficiency(
@@ -269,37 +288,30 @@ def provider_efficiency(
 ) -> DataFrame:
     """Per provider name and the line's department name, for groups of at least ``min_rows`` lines."""
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    partials = _performance_partials(lines, ["FK_ProviderID", "FK_DeptID"])
+    partials = _agg(lines, ["FK_ProviderID", "FK_DeptID"], PARTIALS)
     joined = partials.join(
         dim_provider.select("ProviderID", "FirstName", "LastName"), F.col("FK_ProviderID") == F.col("ProviderID"), "inner"
     ).join(dim_department.select("Dept_Id", "Name"), F.col("FK_DeptID") == F.col("Dept_Id"), "inner")
-    agg = _regroup(joined, [F.col("FirstName"), F.col("LastName"), F.col("Name")]).where(F.col("n") >= min_rows)
-    n = F.col("n")
-    return agg.select(
-        F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName")).alias("Provider"),
-        F.col("Name").alias("Department"),
-        n.alias("total_transactions"),
-        ratio_half_up(F.col("collected") * 100, F.col("billed"), 2).alias("collection_rate"),
-        ratio_half_up(F.col("n30") * 100, n, 2).alias("quick_collection_rate"),
-        ratio_half_up(F.col("ar90"), F.lit(1), 2).alias("aged_ar_amount"),
-        ratio_half_up(F.col("lag_sum"), F.col("paid_n"), 1).alias("avg_collection_days"),
-    ).orderBy(
-        F.col("collection_rate").desc_nulls_last(),
-        F.col("quick_collection_rate").desc_nulls_last(),
-        F.col("Provider"),
-        F.col("Department"),
+    agg = _regroup(joined, ["FirstName", "LastName", "Name"]).where(f"n >= {int(min_rows)}")
+    c = PERFORMANCE_COLUMNS
+    out = agg.selectExpr(
+        "concat(FirstName, ' ', LastName) AS Provider",
+        "Name AS Department",
+        "n AS total_transactions",
+        f"{c['rate']} AS collection_rate",
+        f"{c['p30']} AS quick_collection_rate",
+        f"{c['ar90']} AS aged_ar_amount",
+        f"{c['days']} AS avg_collection_days",
     )
+    return _ordered(out, "collection_rate DESC NULLS LAST", "quick_collection_rate DESC NULLS LAST", "Provider", "Department")
 
 
 # --- payment status mix ------------------------------------------------------
 
-def payment_status(amount: Column, paid: Column) -> Column:
-    """Unpaid (NULL or 0 paid), partial (below the amount, negatives included), else full."""
-    return (
-        F.when(paid.isNull() | (paid == 0), F.lit("Unpaid"))
-        .when(paid < amount, F.lit("Partial Payment"))
-        .otherwise(F.lit("Full Payment"))
-    )
+PAYMENT_STATUS = (
+    "CASE WHEN PaidAmount IS NULL OR PaidAmount = 0 THEN 'Unpaid' "
+    "WHEN PaidAmount < Amount THEN 'Partial Payment' ELSE 'Full Payment' END"
+)
 
 
 def payment_status_mix(
@@ -320,22 +332,27 @@ def payment_status_mix(
             ("FK_DeptID", dim_department, "Dept_Id"),
         ],
     )
-    agg = lines.groupBy(payment_status(F.col("Amount"), F.col("PaidAmount")).alias("payment_status")).agg(
-        wcount().alias("claim_count"),
-        wsum(money("Amount")).alias("amount"),
-        wsum(money("PaidAmount")).alias("paid"),
-        wsum(F.col("age")).alias("age_sum"),
-        wcount(F.col("age").isNotNull()).alias("age_n"),
+    agg = _agg(
+        lines,
+        [f"{PAYMENT_STATUS} AS payment_status"],
+        [
+            "CAST(sum(w) AS bigint) AS claim_count",
+            f"sum({AMOUNT} * w) AS amount",
+            f"sum({PAID} * w) AS paid",
+            "sum(age * w) AS age_sum",
+            "sum(CASE WHEN age IS NOT NULL THEN w ELSE 0 END) AS age_n",
+        ],
     )
-    total = F.sum("claim_count").over(Window.partitionBy())
-    return agg.select(
+    agg = agg.withColumn("total", F.sum("claim_count").over(Window.partitionBy()))
+    out = agg.selectExpr(
         "payment_status",
         "claim_count",
-        ratio_half_up(F.col("claim_count") * 100, total, 2).alias("percentage"),
-        as_double(F.col("amount")).alias("total_amount"),
-        as_double(F.col("paid")).alias("total_paid"),
-        ratio_half_up(F.col("age_sum"), F.col("age_n"), 1).alias("avg_days_outstanding"),
-    ).orderBy(F.col("claim_count").desc(), F.col("payment_status"))
+        f"{ratio_sql('claim_count * 100', 'total', 2)} AS percentage",
+        "CAST(amount AS double) AS total_amount",
+        "CAST(paid AS double) AS total_paid",
+        f"{ratio_sql('age_sum', 'age_n', 1)} AS avg_days_outstanding",
+    )
+    return _ordered(out, "claim_count DESC", "payment_status")
 
 
 # --- cash flow projection ----------------------------------------------------
@@ -355,27 +372,18 @@ def cash_flow_projection(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months: i
     produced from that single row.
     """
     lines = open_balances(with_measures(trailing_months(fact, months, as_of), as_of))
-    age = F.col("age")
-    aggs = []
-    for i, (_, low, high, _) in enumerate(CASH_FLOW_BANDS):
-        cond = F.lit(True)
-        if low is not None:
-            cond = cond & (age >= low)
-        if high is not None:
-            cond = cond & (age <= high)
-        aggs += [F.count_if(cond).alias(f"n{i}"), F.sum(F.when(cond, F.col("balance"))).alias(f"s{i}")]
-    one = lines.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(label).alias("collection_period"),
-            F.col(f"n{i}").cast("bigint").alias("eligible_claims"),
-            as_double(F.col(f"s{i}")).alias("potential_collections"),
-            ratio_half_up(F.col(f"s{i}") * factor, F.lit(100), 2).alias("projected_collections"),
-            F.lit(i).alias("_order"),
+    aggs, rows = [], []
+    for i, (label, low, high, factor) in enumerate(CASH_FLOW_BANDS):
+        tests = ["TRUE"] + ([f"age >= {low}"] if low is not None else []) + ([f"age <= {high}"] if high is not None else [])
+        cond = " AND ".join(tests)
+        aggs += [f"count_if({cond}) AS n{i}", f"sum(CASE WHEN {cond} THEN balance END) AS s{i}"]
+        rows.append(
+            f"named_struct('collection_period', '{label}', 'eligible_claims', CAST(n{i} AS bigint), "
+            f"'potential_collections', CAST(s{i} AS double), "
+            f"'projected_collections', {ratio_sql(f's{i} * {factor}', '100', 2)}, '_order', {i})"
         )
-        for i, (label, _, _, factor) in enumerate(CASH_FLOW_BANDS)
-    ]
-    return one.select(F.inline(F.array(*rows))).orderBy("_order").drop("_order")
+    one = _agg(lines, [], aggs)
+    return one.selectExpr(f"inline(array({', '.join(rows)}))").orderBy("_order").drop("_order")
 
 
 # --- KPI summary -------------------------------------------------------------
@@ -386,29 +394,19 @@ KPI_TARGETS = [(93, "Target Achieved"), (73, "Approaching Target")]
 def kpi_summary(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
     """One-row scorecard for the last ``months``; also one row on empty input."""
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    paid = F.col("PaidDate").isNotNull()
-    one = lines.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(money("Amount")).alias("billed"),
-        F.sum(F.coalesce(money("PaidAmount"), F.lit(0))).alias("collected"),
-        F.count_if(paid_within(30)).alias("n30"),
-        F.count_if(paid_within(90)).alias("n90"),
-        F.sum(F.when((F.col("balance") > 0) & (F.col("age") > 90), F.col("balance")).otherwise(0)).alias("ar90"),
-        F.sum(F.when(paid, F.col("lag"))).alias("lag_sum"),
-        F.count_if(paid).alias("paid_n"),
-    )
-    n = F.col("n")
-    return one.select(
-        F.lit("Current Quarter Performance").alias("metric_period"),
-        n.alias("total_transactions"),
-        ratio_half_up(F.col("billed"), F.lit(1), 2).alias("total_billed"),
-        ratio_half_up(F.col("collected"), F.lit(1), 2).alias("total_collected"),
-        ratio_half_up(F.col("collected") * 100, F.col("billed"), 2).alias("overall_collection_rate"),
-        ratio_half_up(F.col("n30") * 100, n, 2).alias("pct_collected_30_days"),
-        ratio_half_up(F.col("n90") * 100, n, 2).alias("pct_collected_90_days"),
-        ratio_half_up(F.col("ar90"), F.lit(1), 2).alias("aged_ar_90_plus"),
-        ratio_half_up(F.col("lag_sum"), F.col("paid_n"), 1).alias("avg_collection_days"),
-        rating(F.col("n30"), n, KPI_TARGETS, "Below Target").alias("performance_vs_target"),
+    one = _agg(lines, [], PARTIALS)
+    c = PERFORMANCE_COLUMNS
+    return one.selectExpr(
+        "'Current Quarter Performance' AS metric_period",
+        "n AS total_transactions",
+        f"{c['billed']} AS total_billed",
+        f"{c['collected']} AS total_collected",
+        f"{c['rate']} AS overall_collection_rate",
+        f"{c['p30']} AS pct_collected_30_days",
+        f"{c['p90']} AS pct_collected_90_days",
+        f"{c['ar90']} AS aged_ar_90_plus",
+        f"{c['days']} AS avg_collection_days",
+        f"{rating_sql('n30', 'n', KPI_TARGETS, 'Below Target')} AS performance_vs_target",
     )
 
 
@@ -416,9 +414,11 @@ def kpi_summary(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 3) -
 
 def payment_lag_histogram(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 12, max_lag: int = 180) -> DataFrame:
     """Lines and amount collected per days-to-payment value up to ``max_lag``."""
-    lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    lines = lines.where(F.col("PaidDate").isNotNull() & (F.col("lag") <= max_lag))
-    return lines.groupBy(F.col("lag").cast("int").alias("days_to_payment")).agg(
-        F.count(F.lit(1)).alias("frequency"),
-        as_double(F.sum(money("PaidAmount"))).alias("total_collected"),
-    ).orderBy("days_to_payment")
+    lines = with_measures(trailing_months(fact, months, as_of), as_of).where(f"{IS_PAID} AND lag <= {int(max_lag)}")
+    agg = _agg(lines, ["CAST(lag AS int) AS days_to_payment"], ["count(1) AS frequency", f"CAST(sum({PAID}) AS double) AS total_collected"])
+    return agg.orderBy("days_to_payment")
+
+
+def paid_within(days: int):
+    """Column test used by other reports: paid at most ``days`` days after service."""
+    return F.expr(within(days))

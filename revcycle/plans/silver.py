@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcycle.functions import parse_iso_date, source_scoped_key, utc_midnight
+from revcycle.functions.keys import scoped_key_sql
+from revcycle.functions.parsing import iso_date_sql, utc_midnight_sql
 from revcycle.operators.history import AuditColumns, initial_history, scd2_merge, upsert_in_place
-from revcycle.operators.quality import FLAG, quarantine_condition
+from revcycle.operators.quality import FLAG, quarantine_sql
 from revcycle.operators.versions import latest_per_key
 
 
@@ -89,15 +90,14 @@ TRANSACTION_SOURCE_COLUMNS = [
 
 def stage_transactions(raw: DataFrame) -> DataFrame:
     """Source-scoped key, raw id and source dates renamed, quarantine flag."""
-    flag = quarantine_condition(["TransactionID", "EncounterID", "PatientID", "VisitDate"])
-    return raw.select(
-        source_scoped_key("TransactionID").alias("TransactionID"),
-        F.col("TransactionID").alias("SRC_TransactionID"),
-        *[F.col(c) for c in TRANSACTION_SOURCE_COLUMNS[1:19]],
-        F.col("InsertDate").alias("SRC_InsertDate"),
-        F.col("ModifiedDate").alias("SRC_ModifiedDate"),
-        F.col("datasource"),
-        flag.alias(FLAG),
+    return raw.selectExpr(
+        f"{scoped_key_sql('TransactionID')} AS TransactionID",
+        "TransactionID AS SRC_TransactionID",
+        *TRANSACTION_SOURCE_COLUMNS[1:19],
+        "InsertDate AS SRC_InsertDate",
+        "ModifiedDate AS SRC_ModifiedDate",
+        "datasource",
+        f"{quarantine_sql(['TransactionID', 'EncounterID', 'PatientID', 'VisitDate'])} AS {FLAG}",
     )
 
 
@@ -120,15 +120,14 @@ def silver_transactions(history: DataFrame | None, extracts: DataFrame | Sequenc
 # --- encounters ------------------------------------------------------------
 
 def stage_encounters(raw: DataFrame) -> DataFrame:
-    flag = quarantine_condition(["EncounterID", "PatientID"])
-    return raw.select(
-        source_scoped_key("EncounterID").alias("EncounterID"),
-        F.col("EncounterID").alias("SRC_EncounterID"),
+    return raw.selectExpr(
+        f"{scoped_key_sql('EncounterID')} AS EncounterID",
+        "EncounterID AS SRC_EncounterID",
         "PatientID", "EncounterDate", "EncounterType", "ProviderID", "DepartmentID", "ProcedureCode",
-        F.col("InsertedDate").alias("SRC_InsertedDate"),
-        F.col("ModifiedDate").alias("SRC_ModifiedDate"),
+        "InsertedDate AS SRC_InsertedDate",
+        "ModifiedDate AS SRC_ModifiedDate",
         "datasource",
-        flag.alias(FLAG),
+        f"{quarantine_sql(['EncounterID', 'PatientID'])} AS {FLAG}",
     )
 
 
@@ -158,8 +157,8 @@ PATIENT_COLUMNS = [
 
 def conform_schema(frame: DataFrame, mapping: dict[str, str], columns: Sequence[str]) -> DataFrame:
     """Rename a source's columns onto the common model and order them."""
-    renamed = frame.select(*[F.col(c).alias(mapping.get(c, c)) for c in frame.columns])
-    return renamed.select(*columns)
+    back = {mapping.get(c, c): c for c in frame.columns}
+    return frame.selectExpr(*[f"`{back[c]}` AS `{c}`" for c in columns])
 
 
 def conform_patients(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
@@ -175,14 +174,14 @@ def stage_patients(conformed: DataFrame) -> DataFrame:
     A first name equal to the word ``null`` in any case is treated as missing;
     an empty name is not.
     """
-    flag = quarantine_condition(["PatientID", "DOB", "FirstName"], {"FirstName": ["null"]})
-    return conformed.select(
-        source_scoped_key("PatientID").alias("Patient_Key"),
-        F.col("PatientID").alias("SRC_PatientID"),
+    flag = quarantine_sql(["PatientID", "DOB", "FirstName"], {"FirstName": ["null"]})
+    return conformed.selectExpr(
+        f"{scoped_key_sql('PatientID')} AS Patient_Key",
+        "PatientID AS SRC_PatientID",
         "FirstName", "LastName", "MiddleName", "SSN", "PhoneNumber", "Gender", "DOB", "Address",
-        utc_midnight("ModifiedDate").alias("SRC_ModifiedDate"),
+        f"{utc_midnight_sql('ModifiedDate')} AS SRC_ModifiedDate",
         "datasource",
-        flag.alias(FLAG),
+        f"{flag} AS {FLAG}",
     )
 
 
@@ -223,22 +222,20 @@ def stage_claims(bronze: DataFrame) -> DataFrame:
     A claim is quarantined when its id, transaction or patient is missing, its
     service date does not parse, or no hospital could be assigned (no key).
     """
-    service = parse_iso_date("ServiceDate")
-    key = source_scoped_key("ClaimID")
-    flag = (
-        quarantine_condition(["ClaimID", "TransactionID", "PatientID"]) | service.isNull() | key.isNull()
-    )
-    return bronze.select(
-        key.alias("ClaimID"),
-        F.col("ClaimID").alias("SRC_ClaimID"),
+    service = iso_date_sql("ServiceDate")
+    key = scoped_key_sql("ClaimID")
+    flag = f"({quarantine_sql(['ClaimID', 'TransactionID', 'PatientID'])} OR ({service}) IS NULL OR {key} IS NULL)"
+    return bronze.selectExpr(
+        f"{key} AS ClaimID",
+        "ClaimID AS SRC_ClaimID",
         "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
-        service.alias("ServiceDate"),
-        parse_iso_date("ClaimDate").alias("ClaimDate"),
+        f"{service} AS ServiceDate",
+        f"{iso_date_sql('ClaimDate')} AS ClaimDate",
         *CLAIM_TEXT_COLUMNS,
-        parse_iso_date("InsertDate").alias("SRC_InsertDate"),
-        parse_iso_date("ModifiedDate").alias("SRC_ModifiedDate"),
+        f"{iso_date_sql('InsertDate')} AS SRC_InsertDate",
+        f"{iso_date_sql('ModifiedDate')} AS SRC_ModifiedDate",
         "datasource",
-        flag.alias(FLAG),
+        f"{flag} AS {FLAG}",
     )
 
 
@@ -256,8 +253,7 @@ CPT_COLUMNS = ["cpt_codes", "procedure_code_category", "procedure_code_descripti
 
 
 def stage_cpt_codes(bronze: DataFrame) -> DataFrame:
-    flag = quarantine_condition(["cpt_codes", "procedure_code_descriptions"])
-    return bronze.select(*CPT_COLUMNS, flag.alias(FLAG))
+    return bronze.selectExpr(*CPT_COLUMNS, f"{quarantine_sql(['cpt_codes', 'procedure_code_descriptions'])} AS {FLAG}")
 
 
 CPT_CODES = HistorySpec(
@@ -345,12 +341,12 @@ def icd_upsert_as_written(table: DataFrame | None, extract_rows: DataFrame) -> D
 def silver_departments(extracts: DataFrame | Sequence[DataFrame]) -> DataFrame:
     """Full reload of departments with source-scoped keys; repeated rows kept."""
     raw = union_by_name(extracts)
-    return raw.select(
-        source_scoped_key("DeptID").alias("Dept_Id"),
-        F.col("DeptID").alias("SRC_Dept_Id"),
+    return raw.selectExpr(
+        f"{scoped_key_sql('DeptID')} AS Dept_Id",
+        "DeptID AS SRC_Dept_Id",
         "Name",
         "datasource",
-        quarantine_condition(["DeptID", "Name"]).alias(FLAG),
+        f"{quarantine_sql(['DeptID', 'Name'])} AS {FLAG}",
     )
 
 
@@ -359,8 +355,8 @@ PROVIDER_COLUMNS = ["ProviderID", "FirstName", "LastName", "Specialization", "De
 
 def silver_providers(extracts: DataFrame | Sequence[DataFrame]) -> DataFrame:
     """Full reload of distinct provider rows; the registry number stays a 64-bit integer."""
-    raw = union_by_name(extracts).select(*PROVIDER_COLUMNS).withColumn("NPI", F.col("NPI").cast("bigint"))
-    return raw.distinct().withColumn(FLAG, quarantine_condition(["ProviderID", "DeptID"]))
+    raw = union_by_name(extracts).selectExpr(*[c if c != "NPI" else "CAST(NPI AS bigint) AS NPI" for c in PROVIDER_COLUMNS])
+    return raw.distinct().selectExpr("*", f"{quarantine_sql(['ProviderID', 'DeptID'])} AS {FLAG}")
 
 
 def staged_patients(hosa: DataFrame, hosb: DataFrame, source: str | None = None) -> DataFrame:
