@@ -14,12 +14,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.models import cash_forecast, identity, propensity
 from revcycle.plans import analytics, checks, ingest, ingest_runs, replay, reports, silver
 from revcycle.plans.refresh import end_to_end_refresh_run, silver_gold_refresh_run
 from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, RawStar
 from revcycle.session import new_workspace
 from revcycle.sources import store
 from revcycle.sources.tables import read_table
+from revcycle.streaming import jobs as streaming_jobs
 
 
 def _star(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, as_of: date = DEFAULT_AS_OF) -> RawStar:
@@ -334,3 +336,42 @@ def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str) -> Dat
 def approx_payment_lag_quantiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return analytics.approx_payment_lag_quantiles(_star(spark, data_dir, as_of=as_of).fact, as_of)
 
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def claims_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.claims_stream_ingest_run(spark, data_dir, "claims_landing*.parquet", new_workspace(spark, "claims_stream"))
+
+
+def transactions_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.transactions_stream_merge_run(
+        spark, data_dir, "emr_transactions*.parquet", new_workspace(spark, "transactions_stream")
+    )
+
+
+def streaming_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.streaming_daily_collections_run(
+        spark, data_dir, "emr_transactions*.parquet", new_workspace(spark, "daily_stream")
+    )
+
+
+# --- learned estimates ------------------------------------------------------------------------
+
+def payment_propensity_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    lines = propensity.billed_lines(_star(spark, data_dir, as_of=as_of).silver_transactions)
+    return propensity.payment_propensity(lines, as_of)
+
+
+def learned_cash_flow_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return cash_forecast.learned_cash_flow_forecast(_star(spark, data_dir, as_of=as_of).fact, as_of)
+
+
+def claim_denial_classifier(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    claims = _star(spark, data_dir, as_of=as_of).silver_claims
+    return propensity.claim_denial_scores(analytics.current_claims(claims), as_of)
+
+
+def patient_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = silver.staged_patients(read_table(spark, data_dir, "patients_hosa"), read_table(spark, data_dir, "patients_hosb"))
+    return identity.patient_identity_resolution(staged)
