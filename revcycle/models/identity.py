@@ -14,7 +14,7 @@ starts with its own id as label; each round every key takes the smallest
 label among its records and every record the smallest label among its keys.
 No record pairs are ever formed, so a key held by very many records costs one
 aggregate, not a quadratic number of comparisons.  Labels are checkpointed
-each round to cut lineage.
+each round (into the shared checkpoint folder) to cut lineage.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.session import shared_dir
+
 
 @F.pandas_udf("string")
 def strip_accents(s: pd.Series) -> pd.Series:
@@ -61,22 +63,30 @@ def identity_keys(records: DataFrame) -> DataFrame:
     return records.select("rid", F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """(rid, label): the smallest rid of each record's connected component in the record-key graph."""
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(rid, label): the smallest rid of each record's connected component in the record-key graph.
+
+    Each round moves labels one hop through the keys and then jumps every label
+    to its own label (pointer jumping), so long chains settle in a number of
+    rounds that grows with the logarithm of their length.  Labels only ever
+    decrease, so the loop always ends; it runs until no label changes.
+    """
+    shared_dir(edges.sparkSession)
     labels = edges.select("rid").distinct().withColumn("label", F.col("rid")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "rid").groupBy("key").agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, "key").groupBy("rid").agg(F.min("label").alias("label"))
-        new = (
-            labels.join(proposed.withColumnRenamed("label", "proposed"), "rid", "left")
-            .select("rid", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"))
+        proposed = edges.join(key_label, "key").groupBy("rid").agg(F.min("label").alias("proposed"))
+        hopped = labels.join(proposed, "rid").select("rid", F.least("label", "proposed").alias("label"))
+        jumped = (
+            hopped.alias("r")
+            .join(hopped.alias("l"), F.col("r.label") == F.col("l.rid"))
+            .select(F.col("r.rid").alias("rid"), F.least(F.col("r.label"), F.col("l.label")).alias("label"))
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "rid").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "rid").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
 
 
 def patient_identity_resolution(staged_patients: DataFrame) -> DataFrame:
