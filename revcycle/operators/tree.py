@@ -18,7 +18,7 @@ class TreeError(ValueError):
     """The tree reachable from the root has a cycle or a child with no node."""
 
 
-def reachable_paths(nodes: DataFrame, root_url: str, max_depth: int = 64) -> DataFrame:
+def reachable_paths(nodes: DataFrame, root_url: str) -> DataFrame:
     """One row per path from the root: ``url`` (the node reached), ``depth`` and ``path``.
 
     ``nodes`` needs columns ``url`` and ``child`` (array of urls; NULL or empty
@@ -31,7 +31,11 @@ def reachable_paths(nodes: DataFrame, root_url: str, max_depth: int = 64) -> Dat
         "url", F.lit(0).alias("depth"), F.array(F.col("url")).alias("path")
     )
     levels = [frontier.persist(StorageLevel.MEMORY_AND_DISK)]
-    for depth in range(1, max_depth + 1):
+    # A path never repeats a node (a repeat is reported as a cycle), so the walk
+    # ends after at most as many levels as there are nodes.
+    depth = 0
+    while True:
+        depth += 1
         step = (
             frontier.join(links, "url")
             .select(F.explode("child").alias("url"), "path")
@@ -59,8 +63,6 @@ def reachable_paths(nodes: DataFrame, root_url: str, max_depth: int = 64) -> Dat
             break
         frontier = step.drop("_cycle", "_missing")
         levels.append(frontier)
-    else:
-        raise TreeError(f"tree deeper than {max_depth} levels below {root_url}")
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
