@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,24 +48,44 @@ def _publish_counted(df: DataFrame, root: str, version: str) -> tuple[DataFrame,
     return written, written.count()
 
 
-def silver_gold_refresh_star(star: RawStar, root: str) -> DataFrame:
-    """Run the nine silver jobs over ``star``'s raw inputs, then the six dimensions and the fact."""
+def silver_gold_refresh_star(star: RawStar, root: str, parallel_jobs: int = len(SILVER_JOBS)) -> DataFrame:
+    """Run the nine silver jobs over ``star``'s raw inputs, then the six dimensions and the fact.
+
+    The silver jobs are independent Spark jobs submitted together from a thread
+    pool, so small tables do not leave the cluster idle while a large one runs;
+    each gold table starts as soon as the silver table it reads is written.
+    """
     spark = star.spark
     version = store.version_name(star.run_ts)
-    written: dict[str, DataFrame] = {}
-    counts: list[tuple[str, int]] = []
-    for name in SILVER_JOBS:
+    counts: dict[str, int] = {}
+
+    def run_silver(name: str) -> tuple[str, DataFrame | None]:
         try:
-            written[name], n = _publish_counted(getattr(star, name), f"{root}/silver/{name}", version)
-            counts.append((name, n))
+            written, n = _publish_counted(getattr(star, name), f"{root}/silver/{name}", version)
         except Exception as err:  # the previous version of this table stays current
             log.warning("silver job %s failed: %s", name, err)
-    for name, (source, build) in GOLD_JOBS.items():
-        if source not in written:
-            continue
-        _, n = _publish_counted(build(written[source], star.run_ts), f"{root}/gold/{name}", version)
-        counts.append((name, n))
-    return spark.createDataFrame(counts, RESULT_SCHEMA)
+            return name, None
+        counts[name] = n
+        return name, written
+
+    def run_gold(name: str, source: DataFrame) -> None:
+        _, build = GOLD_JOBS[name]
+        _, counts[name] = _publish_counted(build(source, star.run_ts), f"{root}/gold/{name}", version)
+
+    readers: dict[str, list[str]] = {}
+    for name, (source, _) in GOLD_JOBS.items():
+        readers.setdefault(source, []).append(name)
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        silver_runs = [pool.submit(run_silver, name) for name in SILVER_JOBS]
+        gold_runs = []
+        for done in as_completed(silver_runs):
+            name, written = done.result()
+            if written is not None:
+                gold_runs += [pool.submit(run_gold, g, written) for g in readers.get(name, [])]
+        for run in gold_runs:
+            run.result()
+    order = SILVER_JOBS + list(GOLD_JOBS)
+    return spark.createDataFrame([(n, counts[n]) for n in order if n in counts], RESULT_SCHEMA)
 
 
 def silver_gold_refresh_run(spark: SparkSession, data_dir: str, root: str, run_ts: datetime, as_of: date) -> DataFrame:
