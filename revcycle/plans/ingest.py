@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -299,6 +300,7 @@ def config_driven_load(
     audit: AuditLog,
     run_ts: datetime,
     max_tables: int | None = None,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Load every active table as configured; returns this run's audit rows.
 
@@ -308,7 +310,7 @@ def config_driven_load(
     fails is skipped without touching the others.  Rerunning with the same
     ``run_ts`` finishes an interrupted run: bookmarks ignore this run's own
     audit rows, bronze versions and archives of this run are reused, and no
-    audit row is written twice.  ``max_tables`` stops after that many loads.
+    audit row is written twice.  ``max_tables`` stops after that many loads; ``parallel_tables`` copies run at once.
     """
     run_ts = _as_utc(run_ts)
     version = store.version_name(run_ts)
@@ -324,27 +326,35 @@ def config_driven_load(
         (r["data_source"], r["tablename"])
         for r in audit.rows().where(F.col("loaddate") == F.lit(run_ts)).select("data_source", "tablename").collect()
     }
-    loaded = 0
-    for spec, bookmark in specs:
-        if max_tables is not None and loaded >= max_tables:
-            break
-        if (spec.datasource, spec.tablename) in done:
-            continue
+    todo = [(spec, bookmark) for spec, bookmark in specs if (spec.datasource, spec.tablename) not in done]
+    if max_tables is not None:
+        todo = todo[:max_tables]
+
+    def copy(spec: LoadSpec, bookmark) -> int | None:
         try:
             rows = read_source(spec.datasource, spec.tablename)
             if not spec.full:
                 rows = rows.where(F.col(spec.watermark) >= F.lit(bookmark))
             table_root = f"{bronze_root.rstrip('/')}/{spec.targetpath}"
             store.archive_snapshot(spark, table_root, bronze_root, spec.targetpath, run_ts)
-            count = store.publish(rows, table_root, version).count()
+            return store.publish(rows, table_root, version).count()
         except Exception as err:  # one table's failure must not stop the others
             log.warning("load of %s %s failed: %s", spec.datasource, spec.tablename, err)
-            continue
-        next_id = audit.rows().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1
-        wm = spec.watermark if spec.watermark and spec.watermark.strip() else "N/A"
-        row = spark.createDataFrame(
-            [(int(next_id), spec.datasource, spec.tablename, int(count), wm, run_ts)], AUDIT_SCHEMA
-        )
-        audit.append(row, run_ts)
-        loaded += 1
+            return None
+
+    # Copies run concurrently; each is logged in table order once it and every
+    # earlier copy have finished, so audit ids do not depend on timing and an
+    # interrupted run leaves a logged prefix to resume from.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        copies = [(spec, pool.submit(copy, spec, bookmark)) for spec, bookmark in todo]
+        for spec, running in copies:
+            count = running.result()
+            if count is None:
+                continue
+            next_id = audit.rows().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1
+            wm = spec.watermark if spec.watermark and spec.watermark.strip() else "N/A"
+            row = spark.createDataFrame(
+                [(int(next_id), spec.datasource, spec.tablename, int(count), wm, run_ts)], AUDIT_SCHEMA
+            )
+            audit.append(row, run_ts)
     return audit.rows().where(F.col("loaddate") == F.lit(run_ts))
