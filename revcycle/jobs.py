@@ -9,7 +9,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +123,7 @@ def scd2_deferred_merge(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = date(2025, 1, 1),
-    run_ts1: datetime = datetime(2025, 1, 1),
+    run_ts1: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
     run_ts2: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Patients before ``cutoff`` as a first history, then the rest merged without replacements."""
