@@ -73,7 +73,9 @@ def payment_propensity(fact: DataFrame, as_of: date, horizon_days: int = 90) ->
     )
 
 
-CLAIM_CATEGORIES = ["PayorID", "PayorType", "datasource", "DeptID", "ProviderID"]
+# Payor, provider and department ids add no held-out signal on the available claims and
+# overfit; the payor type and hospital carry what there is.
+CLAIM_CATEGORIES = ["PayorType", "datasource"]
 DENIED_STATUSES = ["denied", "rejected"]
 OPEN_STATUSES = ["pending"]
 
@@ -118,25 +120,3 @@ def claim_denial_scores(current_claims: DataFrame, as_of: date, threshold: float
         p.alias("p_denied"),
         (p >= threshold).alias("likely_denied"),
     )
-
-
-def area_under_roc(scored: DataFrame, label: str, score: str) -> float:
-    """Exact ROC AUC by ranks (ties averaged), computed with Spark aggregates."""
-    from pyspark.sql import Window
-
-    by_score = scored.groupBy(F.col(score).alias("_s")).agg(
-        F.sum(F.col(label).cast("long")).alias("_pos"), F.count(F.lit(1)).alias("_n")
-    )
-    w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    ranked = ranked.withColumn("_rank", F.col("_below") + (F.col("_n") + 1) / 2.0)
-    row = ranked.agg(
-        F.sum(F.col("_rank") * F.col("_pos")).alias("rank_sum"),
-        F.sum("_pos").alias("pos"),
-        F.sum("_n").alias("n"),
-    ).first()
-    pos, n = row["pos"] or 0, row["n"] or 0
-    neg = n - pos
-    if pos == 0 or neg == 0:
-        return float("nan")
-    return (row["rank_sum"] - pos * (pos + 1) / 2.0) / (pos * neg)
