@@ -342,13 +342,25 @@ def config_driven_load(
             log.warning("load of %s %s failed: %s", spec.datasource, spec.tablename, err)
             return None
 
-    # Copies run concurrently; each is logged in table order once it and every
-    # earlier copy have finished, so audit ids do not depend on timing and an
-    # interrupted run leaves a logged prefix to resume from.
+    # Copies into different folders run concurrently; copies that share a
+    # target folder run one after another in table order.  Each copy is logged
+    # in table order once it and every earlier copy have finished, so audit ids
+    # do not depend on timing and an interrupted run leaves a logged prefix.
+    chains: dict[str, list[int]] = {}
+    for i, (spec, _) in enumerate(todo):
+        chains.setdefault(spec.targetpath, []).append(i)
+
+    def run_chain(indexes: list[int]) -> dict[int, int | None]:
+        return {i: copy(*todo[i]) for i in indexes}
+
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        copies = [(spec, pool.submit(copy, spec, bookmark)) for spec, bookmark in todo]
-        for spec, running in copies:
-            count = running.result()
+        futures = {}
+        for indexes in chains.values():
+            future = pool.submit(run_chain, indexes)
+            for i in indexes:
+                futures[i] = future
+        for i, (spec, _) in enumerate(todo):
+            count = futures[i].result()[i]
             if count is None:
                 continue
             next_id = audit.rows().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1
