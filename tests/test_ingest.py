@@ -45,3 +45,12 @@ def test_preview_rows_come_from_the_table(spark, data_root):
     got = _rows(preview)
     assert sum(got.values()) == 20
     assert all(table[r] >= n for r, n in got.items())
+
+
+def test_every_active_config_entry_is_loaded_and_logged(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    config = read_table(spark, data_dir, "load_config")
+    active = config.where("is_active = '1'").count()
+    logged = jobs.emr_config_driven_load(spark, data_dir)
+    assert logged.count() == active
+    assert logged.select("id").distinct().count() == active
