@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import conversations, decontamination, language_id, mixing, repeated_passages, sharding, warc
+from revcycle.llm import conversations, decontamination, language_id, mixing, near_duplicates, repeated_passages, sharding, warc
 from revcycle.session import new_workspace
 
 
@@ -73,3 +73,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 35-word passages that recur in the corpus."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; one of each group is kept."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
