@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import conversations, decontamination, language_id, mixing, near_duplicates, repeated_passages, sharding, warc
+from revcycle.llm import (
+    conversations,
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    ngram_scores,
+    repeated_passages,
+    sharding,
+    warc,
+)
 from revcycle.session import new_workspace
 
 
@@ -78,3 +88,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document; one of each group is kept."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document's wording is in the corpus, by a bigram model with backoff."""
+    return ngram_scores.score_documents(_table(spark, data_dir, "documents"))
