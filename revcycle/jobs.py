@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revcycle.models import cash_forecast, identity, propensity
 from revcycle.plans import analytics, checks, ingest, ingest_runs, replay, reports, silver
-from revcycle.plans.refresh import end_to_end_refresh_run, silver_gold_refresh_run
+from revcycle.plans.refresh import end_to_end_refresh_run, incremental_refresh_run, silver_gold_refresh_run
 from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, RawStar
 from revcycle.session import new_workspace
 from revcycle.sources import store
@@ -174,6 +174,17 @@ def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_gold_refresh_run(spark, data_dir, new_workspace(spark, "refresh"), DEFAULT_RUN_TS, DEFAULT_AS_OF)
 
 
+def incremental_silver_gold_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2026, 6, 1),
+    run_ts1: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc),
+    run_ts2: datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Load once, then merge a later batch into the stored tables: rows of each table before and after."""
+    return incremental_refresh_run(spark, data_dir, new_workspace(spark, "incremental"), cutoff, run_ts1, run_ts2, DEFAULT_AS_OF)
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end_refresh_run(spark, data_dir, new_workspace(spark, "end_to_end"), DEFAULT_RUN_TS, DEFAULT_AS_OF)
 

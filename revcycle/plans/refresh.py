@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revcycle.functions.parsing import parse_iso_date
 from revcycle.plans import gold, ingest, silver
 from revcycle.plans.ingest_runs import PATIENT_TABLES, SOURCE_TABLES, config_driven_load_run
 from revcycle.plans.star import RawStar
@@ -51,12 +52,15 @@ def _publish_counted(df: DataFrame, root: str, version: str) -> tuple[DataFrame,
 def silver_gold_refresh_star(star: RawStar, root: str, parallel_jobs: int = len(SILVER_JOBS)) -> DataFrame:
     """Run the nine silver jobs over ``star``'s raw inputs, then the six dimensions and the fact.
 
+    History tables merge the inputs into the silver tables stored under ``root``,
+    so a refresh over a later batch keeps all earlier rows.
     The silver jobs are independent Spark jobs submitted together from a thread
     pool, so small tables do not leave the cluster idle while a large one runs;
     each gold table starts as soon as the silver table it reads is written.
     """
     spark = star.spark
     version = store.version_name(star.run_ts)
+    star.stored = lambda name: store.read_current(spark, f"{root}/silver/{name}")
     counts: dict[str, int] = {}
 
     def run_silver(name: str) -> tuple[str, DataFrame | None]:
@@ -92,6 +96,49 @@ def silver_gold_refresh_run(spark: SparkSession, data_dir: str, root: str, run_t
     return silver_gold_refresh_star(RawStar(spark, data_dir, run_ts, as_of), root)
 
 
+# Raw tables with a source-modified date; the others are read whole by every load.
+MODIFIED_COLUMNS = {
+    "emr_transactions": "ModifiedDate",
+    "emr_encounters": "ModifiedDate",
+    "patients_hosa": "ModifiedDate",
+    "patients_hosb": "Updated_Date",
+    "claims_landing": "ModifiedDate",
+}
+
+GROWTH_SCHEMA = "table_name string, rows_before long, rows_after long, current_rows long"
+
+
+def incremental_refresh_run(
+    spark: SparkSession, data_dir: str, root: str, cutoff: date, run_ts1: datetime, run_ts2: datetime, as_of: date
+) -> DataFrame:
+    """Refresh from the rows modified before ``cutoff``, then merge the later ones into the stored tables.
+
+    Returns each table's rows after the first and the second refresh, and how
+    many of the latter are current.
+    """
+
+    def refresh(late: bool, run_ts: datetime) -> dict[str, DataFrame]:
+        def read(name: str) -> DataFrame:
+            rows = read_table(spark, data_dir, name)
+            if name not in MODIFIED_COLUMNS:
+                return rows
+            modified = parse_iso_date(F.col(MODIFIED_COLUMNS[name]).cast("string"))
+            is_late = F.coalesce(modified >= F.lit(cutoff), F.lit(False))
+            return rows.where(is_late if late else ~is_late)
+
+        done = silver_gold_refresh_star(RawStar(spark, data_dir, run_ts, as_of, read), root).collect()
+        layers = {name: "silver" if name in SILVER_JOBS else "gold" for name, _ in done}
+        return {name: store.read_current(spark, f"{root}/{layer}/{name}") for name, layer in layers.items()}
+
+    before = {name: table.count() for name, table in refresh(False, run_ts1).items()}
+    rows = []
+    for name, table in refresh(True, run_ts2).items():
+        flag = next((c for c in ("is_current", "is_current_flag") if c in table.columns), None)
+        count, current = table.agg(F.count("*"), F.count_if(F.col(flag)) if flag else F.count("*")).first()
+        rows.append((name, before.get(name), count, current))
+    return spark.createDataFrame(rows, GROWTH_SCHEMA)
+
+
 def bronze_reader(spark: SparkSession, data_dir: str, bronze_root: str, config: DataFrame) -> Callable[[str], DataFrame]:
     """Raw-table reader that serves the EMR tables from the bronze folders just loaded.
 
@@ -104,9 +151,9 @@ def bronze_reader(spark: SparkSession, data_dir: str, bronze_root: str, config:
     def bronze(datasource: str, tablename: str, like: str) -> DataFrame:
         path = targets.get((datasource, tablename))
         current = store.read_current(spark, f"{bronze_root}/{path}") if path else None
-        if current is None:
-            return read_table(spark, data_dir, like).limit(0)
-        return current
+        if current is None and path:
+            raise FileNotFoundError(f"{datasource} {tablename} is configured but was never loaded")
+        return read_table(spark, data_dir, like).limit(0) if current is None else current
 
     def read(name: str) -> DataFrame:
         if name in raw_names:
@@ -138,7 +185,7 @@ class _BronzeStar(RawStar):
     @property
     def silver_cpt_codes(self) -> DataFrame:
         codes = store.read_current(self.spark, f"{self.bronze_root}/cpt_codes")
-        return silver.silver_cpt_codes(None, codes, self.run_ts)
+        return silver.silver_cpt_codes(self.stored("silver_cpt_codes"), codes, self.run_ts)
 
     @property
     def icd_extract(self) -> DataFrame:
@@ -165,7 +212,13 @@ def end_to_end_refresh_run(spark: SparkSession, data_dir: str, root: str, run_ts
     version = store.version_name(run_ts)
 
     def load() -> int:
-        return config_driven_load_run(spark, data_dir, root, run_ts).count()
+        logged = config_driven_load_run(spark, data_dir, root, run_ts)
+        active = ingest.active_load_configs(read_table(spark, data_dir, "load_config"))
+        wanted = active.select("datasource", "tablename").distinct()
+        missing = wanted.join(logged, (wanted["datasource"] == logged["data_source"]) & (wanted["tablename"] == logged["tablename"]), "left_anti")
+        if failed_tables := missing.collect():
+            raise RuntimeError(f"not loaded: {', '.join(f'{r.datasource} {r.tablename}' for r in failed_tables)}")
+        return logged.count()
 
     def extracts() -> int:
         store.publish(ingest.icd_code_extract(read_table(spark, data_dir, "icd_nodes"), as_of), f"{bronze_root}/icd_codes", version, files=1)
@@ -181,7 +234,10 @@ def end_to_end_refresh_run(spark: SparkSession, data_dir: str, root: str, run_ts
         reader = bronze_reader(spark, data_dir, bronze_root, read_table(spark, data_dir, "load_config"))
         star = _BronzeStar(spark, data_dir, run_ts, as_of, reader)
         star.bronze_root = bronze_root
-        return silver_gold_refresh_star(star, root).count()
+        written = silver_gold_refresh_star(star, root).count()
+        if written < len(SILVER_JOBS) + len(GOLD_JOBS):
+            raise RuntimeError("some silver tables failed; they and the gold tables built from them were left as they were")
+        return written
 
     results: list[tuple[int, str, int]] = []
     failed = False

@@ -367,4 +367,4 @@ def staged_patients(hosa: DataFrame, hosb: DataFrame, source: str | None = None)
 
 def quarantine_review(staged: DataFrame) -> DataFrame:
     """Staged rows with the quarantined ones first, for data stewards."""
-    return staged.orderBy(F.col(FLAG).desc())
+    return staged.orderBy(F.col(FLAG).desc(), "Patient_Key", "SRC_ModifiedDate")

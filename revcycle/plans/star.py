@@ -1,7 +1,8 @@
 """The gold star derived from raw extracts, as lazy DataFrames.
 
 Used where a job needs the star but not a published copy: each table is the
-composition of its silver job (on an empty prior history) and its gold builder.
+composition of its silver job (merging into the stored history, if there is one)
+and its gold builder.
 Spark plans only the parts a query reads.
 """
 
@@ -31,6 +32,7 @@ class RawStar:
     run_ts: datetime = DEFAULT_RUN_TS
     as_of: date = DEFAULT_AS_OF
     reader: Callable[[str], DataFrame] | None = None
+    stored: Callable[[str], DataFrame | None] = lambda name: None
 
     def raw(self, name: str) -> DataFrame:
         """Raw table ``name``: from ``reader`` when given, else from ``data_dir``."""
@@ -41,15 +43,15 @@ class RawStar:
     # silver
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        return silver.silver_transactions(None, self.raw("emr_transactions"), self.run_ts)
+        return silver.silver_transactions(self.stored("silver_transactions"), self.raw("emr_transactions"), self.run_ts)
 
     @cached_property
     def silver_encounters(self) -> DataFrame:
-        return silver.silver_encounters(None, self.raw("emr_encounters"), self.run_ts)
+        return silver.silver_encounters(self.stored("silver_encounters"), self.raw("emr_encounters"), self.run_ts)
 
     @cached_property
     def silver_patients(self) -> DataFrame:
-        return silver.silver_patients(None, self.raw("patients_hosa"), self.raw("patients_hosb"), self.run_ts)
+        return silver.silver_patients(self.stored("silver_patients"), self.raw("patients_hosa"), self.raw("patients_hosb"), self.run_ts)
 
     @cached_property
     def silver_departments(self) -> DataFrame:
@@ -65,11 +67,11 @@ class RawStar:
 
     @cached_property
     def silver_claims(self) -> DataFrame:
-        return silver.silver_claims(None, self.bronze_claims, self.run_ts)
+        return silver.silver_claims(self.stored("silver_claims"), self.bronze_claims, self.run_ts)
 
     @cached_property
     def silver_cpt_codes(self) -> DataFrame:
-        return silver.silver_cpt_codes(None, cpt_landing_to_bronze(self.raw("cpt_landing")), self.run_ts)
+        return silver.silver_cpt_codes(self.stored("silver_cpt_codes"), cpt_landing_to_bronze(self.raw("cpt_landing")), self.run_ts)
 
     @cached_property
     def icd_extract(self) -> DataFrame:
@@ -77,7 +79,7 @@ class RawStar:
 
     @cached_property
     def silver_icd_codes(self) -> DataFrame:
-        return silver.silver_icd_codes(None, self.icd_extract)
+        return silver.silver_icd_codes(self.stored("silver_icd_codes"), self.icd_extract)
 
     @cached_property
     def npi_extract(self) -> DataFrame:
@@ -85,7 +87,7 @@ class RawStar:
 
     @cached_property
     def silver_npi(self) -> DataFrame:
-        return silver.silver_npi(None, self.npi_extract, self.as_of)
+        return silver.silver_npi(self.stored("silver_npi"), self.npi_extract, self.as_of)
 
     # gold
     @cached_property

@@ -2,9 +2,9 @@
 
 A published table is a folder of versions, ``<root>/v=<version>``.  A version
 is written in full by one Spark job; the job commit writes ``_SUCCESS`` last, so
-a version without it is ignored.  Readers take the greatest committed version,
+a version without it is ignored.  Readers take the version committed last,
 so a refresh never shows an empty or half-written table, and a failed write
-leaves the previous version in place.  Version names sort by time.
+leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -48,9 +48,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Versions in the order in which they were committed, whatever their names."""
     root = root.rstrip("/")
-    names = [d for d in list_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    return [d[len(VERSION_PREFIX):] for d in names if is_committed(spark, f"{root}/{d}")]
+    found = []
+    for name in list_dirs(spark, root):
+        fs, done = _fs(spark, f"{root}/{name}/_SUCCESS")
+        if name.startswith(VERSION_PREFIX) and fs.exists(done):
+            found.append((fs.getFileStatus(done).getModificationTime(), name[len(VERSION_PREFIX):]))
+    return [version for _, version in sorted(found)]
+
+
+def version_before(spark: SparkSession, root: str, version: str) -> str | None:
+    """The version committed last before ``version``, or last of all if that isn't there yet."""
+    versions = committed_versions(spark, root)
+    earlier = versions[: versions.index(version)] if version in versions else versions
+    return earlier[-1] if earlier else None
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -124,11 +136,10 @@ def archive_snapshot(spark: SparkSession, table_root: str, archive_root: str, ta
     A version written by this same run is never archived over itself, so a
     rerun of an interrupted load archives exactly what the first attempt did.
     """
-    own = version_name(run_ts)
-    earlier = [v for v in committed_versions(spark, table_root) if v < own]
-    if not earlier:
+    earlier = version_before(spark, table_root, version_name(run_ts))
+    if earlier is None:
         return None
-    return archive_table(spark, version_path(table_root, earlier[-1]), archive_root, table, run_ts)
+    return archive_table(spark, version_path(table_root, earlier), archive_root, table, run_ts)
 
 
 def table_reset(spark: SparkSession, root: str, schema: T.StructType, run_ts: datetime) -> DataFrame:
