@@ -30,6 +30,8 @@ SWITCH_PENALTY = 8.0
 #: A language uses a script if this share of its training words is in it.
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
+#: Text handled at once; every word has a score for each language.
+_SCORED_BYTES = 2 << 20
 
 #: First and last UTF-8 lead byte of each script's ranges.  Digits and symbols have none.
 SCRIPT_LEAD_BYTES = {
@@ -83,7 +85,7 @@ class LanguageModel:
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=_SCORED_BYTES):
         words = split_words(batch["text"], PUNCTUATION, lower=True)
         features = word_features(words)
         language = batch["lang"].dictionary_encode()
@@ -145,7 +147,7 @@ def _labeller(model: LanguageModel, text_column: str, keep: list[str], penalty:
     languages = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, _SCORED_BYTES):
             words = split_words(batch[text_column], PUNCTUATION, lower=True)
             n, size, offsets = len(words.hashes), len(model.languages), words.offsets
             scores = model.scores(words)

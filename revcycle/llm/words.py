@@ -31,7 +31,7 @@ _LOWER[0x41:0x5B] += 0x20
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ODD_1, _ODD_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Text bytes handled at once; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
