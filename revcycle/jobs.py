@@ -4,20 +4,23 @@
 and so on).  Report dates default to the extract cut-off ``DEFAULT_AS_OF`` and
 run stamps to ``DEFAULT_RUN_TS``, so repeated runs give identical results.
 Jobs that publish tables write to a fresh folder under the session's shared
-checkpoint folder and return what they wrote, read back.
+checkpoint folder and return what they wrote, read back.  Reports and analyses
+derive the star from the raw tables unless ``star`` gives them a published one.
 """
 
 from __future__ import annotations
 
+import secrets
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.models import cash_forecast, identity, propensity
-from revcycle.plans import analytics, checks, ingest, ingest_runs, replay, reports, silver
+from revcycle.plans import analytics, checks, deidentified, ingest, ingest_runs, replay, reports, silver, trends
 from revcycle.plans.refresh import end_to_end_refresh_run, incremental_refresh_run, silver_gold_refresh_run
-from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, RawStar
+from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, PublishedStar, RawStar, Star
 from revcycle.session import new_workspace
 from revcycle.sources import store
 from revcycle.sources.tables import read_table
@@ -36,45 +39,67 @@ def _publish(df: DataFrame, label: str) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------------
 
-def collection_turnaround(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def collection_turnaround(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return reports.collection_turnaround(s.fact, s.dim_department, s.dim_provider, as_of)
 
 
-def aged_receivables(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def aged_receivables(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return reports.aged_receivables(s.fact, s.dim_department, as_of)
 
 
-def monthly_collections(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.monthly_collections(_star(spark, data_dir, as_of=as_of).fact, as_of)
+def monthly_collections(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return reports.monthly_collections((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
 
 
-def department_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def department_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return reports.department_performance(s.fact, s.dim_department, as_of)
 
 
-def provider_efficiency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, min_rows: int = 10) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def provider_efficiency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, min_rows: int = 10, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return reports.provider_efficiency(s.fact, s.dim_provider, s.dim_department, as_of, min_rows)
 
 
-def payment_status_mix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def payment_status_mix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return reports.payment_status_mix(s.fact, s.dim_cpt_code, s.dim_icd, s.dim_department, as_of)
 
 
-def cash_flow_projection(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.cash_flow_projection(_star(spark, data_dir, as_of=as_of).fact, as_of)
+def cash_flow_projection(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return reports.cash_flow_projection((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
+
+
+def kpi_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return reports.kpi_summary((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
+
 
+def payment_lag_histogram(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return reports.payment_lag_histogram((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
 
-def kpi_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.kpi_summary(_star(spark, data_dir, as_of=as_of).fact, as_of)
 
+REPORTS = [
+    collection_turnaround, aged_receivables, monthly_collections, department_performance, provider_efficiency,
+    payment_status_mix, cash_flow_projection, kpi_summary, payment_lag_histogram,
+]
 
-def payment_lag_histogram(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.payment_lag_histogram(_star(spark, data_dir, as_of=as_of).fact, as_of)
+
+def published_star_reports(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Publish the star once, write all nine reports from it, and list their figures."""
+    root = root or new_workspace(spark, "reports")
+    raw, version = _star(spark, data_dir, as_of=as_of), store.version_name(DEFAULT_RUN_TS)
+    gold = {"fact_transactions": raw.fact} | {n: getattr(raw, n) for n in ("dim_department", "dim_provider", "dim_cpt_code", "dim_icd")}
+    for name, table in gold.items():
+        store.publish(table, f"{root}/gold/{name}", version)
+    star = PublishedStar(spark, root)
+    figures = []
+    for report in REPORTS:
+        name = report.__name__
+        written = store.publish(report(spark, data_dir, as_of, star=star), f"{root}/reports/{name}", version, files=1)
+        figures.append(reports.figures(written, name, ["Provider", "Department"] if name == "provider_efficiency" else written.columns[:1]))
+    return reduce(DataFrame.unionByName, figures)
 
 
 # --- silver --------------------------------------------------------------------------
@@ -223,19 +248,30 @@ def rows_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rows_per_source(_star(spark, data_dir).bronze_claims)
 
 
-def emr_config_driven_load(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return ingest_runs.config_driven_load_run(spark, data_dir, new_workspace(spark, "emr_load"), run_ts)
+def emr_config_driven_load(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    return ingest_runs.config_driven_load_run(spark, data_dir, root or new_workspace(spark, "emr_load"), run_ts)
+
+
+def resume_interrupted_load(
+    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, stop_after: int = 4, root: str | None = None
+) -> DataFrame:
+    """A load whose sources are lost after ``stop_after`` tables, then started again with the same stamp."""
+    root = root or new_workspace(spark, "emr_load_resumed")
+    tables = active_load_configs(spark, data_dir).select("datasource", "tablename").distinct().orderBy("datasource", "tablename")
+    reached = {tuple(r) for r in tables.collect()[:stop_after]}
+    read = ingest_runs.folder_source_reader(spark, data_dir)
 
+    def read_until_lost(datasource: str, tablename: str) -> DataFrame:
+        if (datasource, tablename) not in reached:
+            raise ConnectionError("source lost")
+        return read(datasource, tablename)
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, stop_after: int = 4) -> DataFrame:
-    """A load stopped after ``stop_after`` tables, then started again with the same stamp."""
-    workspace = new_workspace(spark, "emr_load_resumed")
-    ingest_runs.config_driven_load_run(spark, data_dir, workspace, run_ts, max_tables=stop_after)
-    return ingest_runs.config_driven_load_run(spark, data_dir, workspace, run_ts)
+    ingest_runs.config_driven_load_run(spark, data_dir, root, run_ts, read_until_lost)
+    return ingest_runs.config_driven_load_run(spark, data_dir, root, run_ts)
 
 
-def audit_table_reset(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return ingest_runs.audit_reset_run(spark, data_dir, new_workspace(spark, "audit"), run_ts)
+def audit_table_reset(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    return ingest_runs.audit_reset_run(spark, data_dir, root or new_workspace(spark, "audit"), run_ts)
 
 
 def archive_snapshot(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -292,34 +328,34 @@ def transaction_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- analytics ---------------------------------------------------------------------------------
 
-def month_end_ar_snapshots(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.month_end_ar_snapshots(_star(spark, data_dir, as_of=as_of).fact, as_of)
+def month_end_ar_snapshots(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return analytics.month_end_ar_snapshots((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
 
 
-def claim_transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+def claim_transaction_reconciliation(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
     return analytics.claim_transaction_reconciliation(s.silver_claims, s.fact)
 
 
-def denial_rate_by_payor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.denial_rate_by_payor(_star(spark, data_dir).silver_claims)
+def denial_rate_by_payor(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.denial_rate_by_payor((star or _star(spark, data_dir)).silver_claims)
 
 
-def patient_responsibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.patient_responsibility_summary(_star(spark, data_dir).silver_claims)
+def patient_responsibility_summary(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.patient_responsibility_summary((star or _star(spark, data_dir)).silver_claims)
 
 
-def provider_npi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+def provider_npi_reconciliation(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
     return analytics.provider_npi_reconciliation(s.dim_provider, s.dim_npi)
 
 
-def cross_hospital_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.cross_hospital_patient_links(_star(spark, data_dir).dim_patient)
+def cross_hospital_patient_links(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.cross_hospital_patient_links((star or _star(spark, data_dir)).dim_patient)
 
 
-def payor_collection_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.payor_collection_performance(_star(spark, data_dir, as_of=as_of).silver_transactions, as_of)
+def payor_collection_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return analytics.payor_collection_performance((star or _star(spark, data_dir, as_of=as_of)).silver_transactions, as_of)
 
 
 def icd_chapter_rollup(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -327,26 +363,76 @@ def icd_chapter_rollup(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return analytics.icd_chapter_rollup(s.fact, read_table(spark, data_dir, "icd_nodes"), as_of)
 
 
-def duplicate_claim_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.duplicate_claim_detection(_star(spark, data_dir).silver_claims)
+def duplicate_claim_detection(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.duplicate_claim_detection((star or _star(spark, data_dir)).silver_claims)
 
 
-def billed_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.billed_amount_outliers(_star(spark, data_dir).fact)
+def billed_amount_outliers(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.billed_amount_outliers((star or _star(spark, data_dir)).fact)
 
 
-def top_procedure_codes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    s = _star(spark, data_dir, as_of=as_of)
+def top_procedure_codes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 20, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
     return analytics.top_procedure_codes(s.fact, s.dim_cpt_code, as_of, k)
 
 
-def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_patients_by_month(_star(spark, data_dir).fact)
+def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return analytics.approx_distinct_patients_by_month((star or _star(spark, data_dir)).fact)
+
 
+def approx_payment_lag_quantiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return analytics.approx_payment_lag_quantiles((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
 
-def approx_payment_lag_quantiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.approx_payment_lag_quantiles(_star(spark, data_dir, as_of=as_of).fact, as_of)
 
+def payor_mix_trend(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return trends.payor_mix_trend((star or _star(spark, data_dir)).silver_transactions)
+
+
+def denial_reasons_by_department(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
+    return trends.denial_reasons_by_department(s.silver_claims, s.fact, s.dim_department)
+
+
+def encounter_to_claim_lag(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
+    return trends.encounter_to_claim_lag(s.silver_encounters, s.silver_claims, s.dim_department)
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    patients = silver.conform_patients(s.raw("patients_hosa"), s.raw("patients_hosb"))
+    daily = {
+        "silver_patients": trends.daily_versions(silver.PATIENTS, patients),
+        "silver_encounters": trends.daily_versions(silver.ENCOUNTERS, s.raw("emr_encounters")),
+        "silver_transactions": trends.daily_versions(silver.TRANSACTIONS, s.raw("emr_transactions")),
+        "silver_claims": trends.daily_versions(silver.CLAIMS, s.bronze_claims),
+    }
+    codes = s.silver_cpt_codes.where("is_current").withColumn("datasource", F.lit(None).cast("string"))
+    return trends.quarantine_trend(
+        daily, {"silver_departments": s.silver_departments, "silver_providers": s.silver_providers, "silver_cpt_codes": codes}
+    )
+
+
+def provider_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.provider_registry_drift(read_table(spark, data_dir, "registry_extracts"))
+
+
+def fact_as_known_on(spark: SparkSession, data_dir: str, known_on: date = date(2025, 12, 31)) -> DataFrame:
+    """The transaction fact as it would have been published on a past date."""
+    known = read_table(spark, data_dir, "emr_transactions").where(F.col("ModifiedDate") <= F.lit(known_on))
+    return RawStar(spark, data_dir, reader=lambda name: known).fact.drop("refreshed_at")
+
+
+def deidentified_transactions(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, secret: str | None = None, star: Star | None = None
+) -> DataFrame:
+    """Billing lines without patient data.
+
+    Tokens are the same in every run with one ``secret``.  Without one, a random
+    secret is drawn, so tokens link lines within this result only.
+    """
+    s = star or _star(spark, data_dir, as_of=as_of)
+    return deidentified.deidentified_transactions(s.fact, s.dim_patient, as_of, secret or secrets.token_hex(32))
 
 
 # --- streaming -------------------------------------------------------------------------------

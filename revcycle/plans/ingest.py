@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -299,7 +300,6 @@ def config_driven_load(
     bronze_root: str,
     audit: AuditLog,
     run_ts: datetime,
-    max_tables: int | None = None,
     parallel_tables: int = 4,
 ) -> DataFrame:
     """Load every active table as configured; returns this run's audit rows.
@@ -310,25 +310,26 @@ def config_driven_load(
     fails is skipped without touching the others.  Rerunning with the same
     ``run_ts`` finishes an interrupted run: bookmarks ignore this run's own
     audit rows, bronze versions and archives of this run are reused, and no
-    audit row is written twice.  ``max_tables`` stops after that many loads; ``parallel_tables`` copies run at once.
+    audit row is written twice.  ``parallel_tables`` copies run at once.  An entry
+    listed twice is loaded once; ValueError if one table has two different
+    entries or two tables share a target folder.
     """
     run_ts = _as_utc(run_ts)
     version = store.version_name(run_ts)
     plan = _bookmarks(config, audit.rows(), before=run_ts).collect()
-    specs = sorted(
-        (
-            (LoadSpec(r["datasource"], r["tablename"], r["loadtype"], r["watermark"], r["targetpath"]), r["last_load_date"])
-            for r in plan
-        ),
-        key=lambda item: (item[0].datasource, item[0].tablename),
-    )
+    bookmarks = {
+        LoadSpec(r["datasource"], r["tablename"], r["loadtype"], r["watermark"], r["targetpath"]): r["last_load_date"] for r in plan
+    }
+    specs = sorted(bookmarks.items(), key=lambda item: (item[0].datasource, item[0].tablename))
+    for what, of in (("source table", lambda s: (s.datasource, s.tablename)), ("target folder", lambda s: s.targetpath)):
+        repeated = [one for one, n in Counter(of(spec) for spec in bookmarks).items() if n > 1]
+        if repeated:
+            raise ValueError(f"several load entries for one {what}: {repeated}")
     done = {
         (r["data_source"], r["tablename"])
         for r in audit.rows().where(F.col("loaddate") == F.lit(run_ts)).select("data_source", "tablename").collect()
     }
     todo = [(spec, bookmark) for spec, bookmark in specs if (spec.datasource, spec.tablename) not in done]
-    if max_tables is not None:
-        todo = todo[:max_tables]
 
     def copy(spec: LoadSpec, bookmark) -> int | None:
         try:
@@ -342,25 +343,12 @@ def config_driven_load(
             log.warning("load of %s %s failed: %s", spec.datasource, spec.tablename, err)
             return None
 
-    # Copies into different folders run concurrently; copies that share a
-    # target folder run one after another in table order.  Each copy is logged
-    # in table order once it and every earlier copy have finished, so audit ids
-    # do not depend on timing and an interrupted run leaves a logged prefix.
-    chains: dict[str, list[int]] = {}
-    for i, (spec, _) in enumerate(todo):
-        chains.setdefault(spec.targetpath, []).append(i)
-
-    def run_chain(indexes: list[int]) -> dict[int, int | None]:
-        return {i: copy(*todo[i]) for i in indexes}
-
+    # Copies run concurrently.  Each is logged in table order once it and every
+    # earlier copy have finished, so audit ids do not depend on timing.
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        futures = {}
-        for indexes in chains.values():
-            future = pool.submit(run_chain, indexes)
-            for i in indexes:
-                futures[i] = future
-        for i, (spec, _) in enumerate(todo):
-            count = futures[i].result()[i]
+        copies = [pool.submit(copy, spec, bookmark) for spec, bookmark in todo]
+        for (spec, _), copied in zip(todo, copies):
+            count = copied.result()
             if count is None:
                 continue
             next_id = audit.rows().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1

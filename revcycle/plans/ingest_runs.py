@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.plans.ingest import AuditLog, config_driven_load
+from revcycle.plans.ingest import AuditLog, SourceReader, config_driven_load
 from revcycle.sources.tables import read_table
 
 # Source tables of the config and the raw table holding each of them.
@@ -51,17 +51,16 @@ def audit_log(spark: SparkSession, data_dir: str, workspace: str) -> AuditLog:
 
 
 def config_driven_load_run(
-    spark: SparkSession, data_dir: str, workspace: str, run_ts: datetime, max_tables: int | None = None
+    spark: SparkSession, data_dir: str, workspace: str, run_ts: datetime, read_source: SourceReader | None = None
 ) -> DataFrame:
     """Run the configured loads into ``workspace`` (bronze folders, archive, audit log)."""
     return config_driven_load(
         spark,
         read_table(spark, data_dir, "load_config"),
-        folder_source_reader(spark, data_dir),
+        read_source or folder_source_reader(spark, data_dir),
         f"{workspace.rstrip('/')}/bronze",
         audit_log(spark, data_dir, workspace),
         run_ts,
-        max_tables=max_tables,
     )
 
 

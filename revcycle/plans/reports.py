@@ -27,6 +27,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from revcycle.functions.measures import money_sql, ratio_sql
 
@@ -422,3 +423,17 @@ def payment_lag_histogram(fact: DataFrame, as_of: date = DEFAULT_AS_OF, months:
 def paid_within(days: int):
     """Column test used by other reports: paid at most ``days`` days after service."""
     return F.expr(within(days))
+
+
+# --- all reports in one list ------------------------------------------------------
+
+def figures(report: DataFrame, name: str, key: list[str]) -> DataFrame:
+    """``report``, ``row_key``, ``measure`` and ``value``: one row per numeric figure of a report.
+
+    Several key columns are joined by ``|``, with NULL as empty text.
+    """
+    parts = [F.col(c).cast("string") for c in key]
+    row_key = parts[0] if len(parts) == 1 else F.concat_ws("|", *[F.coalesce(p, F.lit("")) for p in parts])
+    measures = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name not in key]
+    values = report.select(F.lit(name).alias("report"), row_key.alias("row_key"), *[F.col(c).cast("double").alias(c) for c in measures])
+    return values.unpivot(["report", "row_key"], measures, "measure", "value")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revcycle.plans import gold, silver
 from revcycle.plans.ingest import claims_landing_to_bronze, cpt_landing_to_bronze, icd_code_extract, npi_registry_extract
+from revcycle.sources import store
 from revcycle.sources.tables import read_table
 
 DEFAULT_RUN_TS = datetime(2026, 6, 30, tzinfo=timezone.utc)
@@ -117,3 +118,22 @@ class RawStar:
     @cached_property
     def dim_npi(self) -> DataFrame:
         return gold.dim_npi(self.silver_npi, self.run_ts)
+
+
+@dataclass
+class PublishedStar:
+    """The silver and gold tables last published under a refresh's root, named as in :class:`RawStar`."""
+
+    spark: SparkSession
+    root: str
+
+    def __getattr__(self, name: str) -> DataFrame:
+        layer = "silver" if name.startswith("silver_") else "gold"
+        table = f"{self.root}/{layer}/{'fact_transactions' if name == 'fact' else name}"
+        published = store.read_current(self.spark, table) if name.startswith(("silver_", "dim_", "fact")) else None
+        if published is None:
+            raise AttributeError(f"no table was published at {table}")
+        return published
+
+
+Star = RawStar | PublishedStar

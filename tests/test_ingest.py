@@ -6,8 +6,10 @@ import os
 from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
+
 from revcycle import jobs
-from revcycle.plans.ingest import AUDIT_SCHEMA
+from revcycle.plans.ingest import AUDIT_SCHEMA, AuditLog, config_driven_load
 from revcycle.sources import store
 from revcycle.sources.tables import read_table
 
@@ -47,10 +49,27 @@ def test_preview_rows_come_from_the_table(spark, data_root):
     assert all(table[r] >= n for r, n in got.items())
 
 
-def test_every_active_config_entry_is_loaded_and_logged(spark, data_root):
+def test_every_active_table_is_loaded_and_logged_once(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    config = read_table(spark, data_dir, "load_config")
-    active = config.where("is_active = '1'").count()
+    active = read_table(spark, data_dir, "load_config").where("is_active = '1'")
     logged = jobs.emr_config_driven_load(spark, data_dir)
-    assert logged.count() == active
-    assert logged.select("id").distinct().count() == active
+    assert _rows(logged.select("data_source", "tablename")) == _rows(active.select("datasource", "tablename").distinct())
+    assert logged.select("id").distinct().count() == logged.count()
+
+
+def test_tables_that_share_a_target_folder_are_rejected(spark, tmp_path):
+    config = spark.createDataFrame(
+        [("h", "dbo.a", "Full", None, "1", "bronze/x"), ("h", "dbo.b", "Full", None, "1", "bronze/x")],
+        "datasource string, tablename string, loadtype string, watermark string, is_active string, targetpath string",
+    )
+    with pytest.raises(ValueError, match="target folder"):
+        config_driven_load(spark, config, None, str(tmp_path), AuditLog(spark, str(tmp_path / "audit")), datetime(2026, 1, 1))
+
+
+def test_the_next_load_after_a_reset_sees_no_bookmark(spark, data_root, tmp_path):
+    data_dir, root = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    jobs.audit_table_reset(spark, data_dir, root=root)
+    logged = jobs.emr_config_driven_load(spark, data_dir, datetime(2026, 7, 1, tzinfo=timezone.utc), root)
+    rows = {(r.data_source, r.tablename): r.numberofrowscopied for r in logged.collect()}
+    lines = read_table(spark, data_dir, "emr_transactions").where("datasource = 'hos-a' AND ModifiedDate IS NOT NULL")
+    assert rows["hos-a", "dbo.transactions"] == lines.count()
