@@ -437,19 +437,23 @@ def deidentified_transactions(
 
 # --- streaming -------------------------------------------------------------------------------
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def claims_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming_jobs.claims_stream_ingest_run(spark, data_dir, "claims_landing*.parquet", new_workspace(spark, "claims_stream"))
+    return streaming_jobs.claims_stream_ingest_run(spark, _path(data_dir, "claims_landing"), new_workspace(spark, "claims_stream"))
 
 
 def transactions_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_jobs.transactions_stream_merge_run(
-        spark, data_dir, "emr_transactions*.parquet", new_workspace(spark, "transactions_stream")
+        spark, _path(data_dir, "emr_transactions"), new_workspace(spark, "transactions_stream")
     )
 
 
 def streaming_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_jobs.streaming_daily_collections_run(
-        spark, data_dir, "emr_transactions*.parquet", new_workspace(spark, "daily_stream")
+        spark, _path(data_dir, "emr_transactions"), new_workspace(spark, "daily_stream")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import date
@@ -9,10 +10,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from revcycle import jobs
 from revcycle.models.identity import connected_labels, patient_identity_resolution
 from revcycle.plans.replay import replay_by_merges, replay_history
 from revcycle.plans.silver import HistorySpec
 from revcycle.session import shared_dir
+from revcycle.sources.tables import read_table
 from revcycle.streaming.jobs import landed_files
 from revcycle.streaming.merge import StreamingHistory
 
@@ -57,7 +60,7 @@ def test_stream_merge_ignores_late_older_versions_and_replays_idempotently(spark
         for f in (folder / f"part{i}").glob("*.parquet"):
             f.rename(folder / f"batch{i}.parquet")
     history = StreamingHistory(_spec(), str(tmp_path / "history"))
-    history.run(landed_files(spark, str(folder), "batch*.parquet"), str(tmp_path / "checkpoint"))
+    history.run(landed_files(spark, str(folder / "batch*.parquet"), files_per_batch=1), str(tmp_path / "checkpoint"))
     current = sorted((tuple(r) for r in history.current_rows(spark).collect()), key=str)
     assert current == sorted(
         [("k1", date(2026, 1, 3), 3, "c"), ("k2", date(2026, 1, 1), 5, "z"), ("k3", date(2026, 1, 1), 0, None),
@@ -65,10 +68,26 @@ def test_stream_merge_ignores_late_older_versions_and_replays_idempotently(spark
         key=str,
     )
     before = Counter(tuple(r) for r in history.current(spark).collect())
-    history.run(landed_files(spark, str(folder), "batch*.parquet"), str(tmp_path / "checkpoint"))
+    history.run(landed_files(spark, str(folder / "batch*.parquet"), files_per_batch=1), str(tmp_path / "checkpoint"))
     assert Counter(tuple(r) for r in history.current(spark).collect()) == before
 
 
+def test_streams_read_tables_of_many_part_files(spark, data_root, tmp_path):
+    small = os.path.join(data_root, "sf0.001")
+    for name in ("claims_landing", "emr_transactions"):
+        read_table(spark, small, name).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.claims_stream_ingest, jobs.transactions_stream_merge, jobs.streaming_daily_collections):
+        assert Counter(map(tuple, job(spark, str(tmp_path)).collect())) == Counter(map(tuple, job(spark, small).collect()))
+
+
+def test_a_replayed_batch_keeps_its_stamp(spark, tmp_path):
+    stamps = []
+    history = StreamingHistory(_spec(), str(tmp_path / "history"), on_merged=lambda *given: stamps.append(given[3]))
+    for _ in range(2):
+        history.merge_batch(spark.createDataFrame([("k1", date(2026, 1, 2), 2, "b")], ROWS), 0)
+    assert stamps[0] == stamps[1]
+
+
 def _components(edges):
     parent = {}
 
