@@ -6,7 +6,8 @@ patient) emits a few identity keys that survive typical noise:
 * its own source key, so versions of one hospital patient stay together;
 * SSN digits with birth date (the SSN's punctuation and spacing ignored);
 * the phonetic codes (soundex) of first and last name, accents removed, with birth date;
-* phone digits with birth date.
+* phone digits and the sound of the first name with birth date, so twins who
+  share a phone stay apart.
 
 Records sharing any key belong to one person.  The groups are the connected
 components of the record-key graph, found by label propagation: each record
@@ -59,7 +60,7 @@ def identity_keys(records: DataFrame) -> DataFrame:
         F.when(F.length(ssn) == 9, F.concat(F.lit("ssn:"), ssn, F.lit("|"), dob)),
         F.when((F.length(first) > 0) & (F.length(last) > 0),
                F.concat(F.lit("name:"), F.soundex(first), F.soundex(last), F.lit("|"), dob)),
-        F.when(F.length(phone) >= 7, F.concat(F.lit("phone:"), phone, F.lit("|"), dob)),
+        F.when((F.length(phone) >= 7) & (F.length(first) > 0), F.concat(F.lit("phone:"), phone, F.soundex(first), F.lit("|"), dob)),
     )
     return records.select("rid", F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
 
@@ -73,6 +74,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     decrease, so the loop always ends; it runs until no label changes.
     """
     shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     labels = edges.select("rid").distinct().withColumn("label", F.col("rid")).checkpoint()
     while True:
         key_label = edges.join(labels, "rid").groupBy("key").agg(F.min("label").alias("label"))
@@ -92,9 +94,10 @@ def connected_labels(edges: DataFrame) -> DataFrame:
 
 def patient_identity_resolution(staged_patients: DataFrame) -> DataFrame:
     """One row per distinct patient record with ``person_id``, the group it belongs to."""
-    records = staged_patients.where(F.col("Patient_Key").isNotNull()).dropDuplicates(["Patient_Key", "SRC_ModifiedDate", "FirstName", "LastName", "SSN", "PhoneNumber", "DOB", "Address"])
+    told_apart_by = ["Patient_Key", "SRC_ModifiedDate", "FirstName", "LastName", "SSN", "PhoneNumber", "DOB", "Address"]
+    records = staged_patients.where(F.col("Patient_Key").isNotNull()).dropDuplicates(told_apart_by)
     records = records.withColumn(
-        "rid", F.concat_ws("|", F.col("Patient_Key"), F.col("SRC_ModifiedDate").cast("string"), F.xxhash64(*records.columns).cast("string"))
+        "rid", F.concat_ws("|", F.col("Patient_Key"), F.col("SRC_ModifiedDate").cast("string"), F.xxhash64(*told_apart_by).cast("string"))
     )
     labels = connected_labels(identity_keys(records))
     linked = records.join(labels, "rid")

@@ -151,6 +151,15 @@ def test_identity_links_people_across_hospitals_despite_noise(spark):
     assert sum(1 for r in out if r["Patient_Key"] == "A3-hos-a") == 1
 
 
+def test_twins_who_share_a_phone_stay_apart(spark):
+    # made-up patients for the test
+    dob = date(2001, 4, 5)
+    twins = [("A1", "Anna", "123-45-6789"), ("A2", "Peter", "123-45-6780")]
+    rows = [(f"{i}-hos-a", i, "hos-a", None, name, "Berg", ssn, "555-0100", dob, "1 Main St") for i, name, ssn in twins]
+    found = patient_identity_resolution(spark.createDataFrame(rows, PATIENTS))
+    assert found.select("person_id").distinct().count() == 2
+
+
 @pytest.mark.parametrize("n", [1])
 def test_identity_keeps_every_record(spark, data_root, n):
     from revcycle.plans.silver import staged_patients

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from revcycle import jobs
+from revcycle.models.cash_forecast import learned_cash_flow_forecast
 from revcycle.models.propensity import claim_denial_model
 from revcycle.plans.analytics import current_claims
 from revcycle.plans.star import RawStar
@@ -40,3 +42,21 @@ def test_denial_scores_cover_every_pending_claim(spark, data_root):
     scores = jobs.claim_denial_classifier(spark, data_dir)
     assert scores.count() == pending
     assert scores.where(F.col("p_denied").isNull()).count() == 0
+
+
+def test_forecast_covers_remainders_and_learns_from_all_history(spark):
+    # Each month of 2024 one line is served on the 1st and paid in full on the 15th of the next month.
+    paid = [(date(2024, m, 1), date(2024 + m // 12, m % 12 + 1, 15), 100.0, 100.0) for m in range(1, 13)]
+    late = [(date(2026, 6, 1), None, 80.0, None), (date(2026, 6, 1), date(2026, 6, 9), 50.0, 30.0), (date(2026, 6, 1), date(2026, 6, 9), 50.0, 50.0)]
+    fact = spark.createDataFrame(paid + late, "ServiceDate date, PaidDate date, Amount double, PaidAmount double")
+    rows = {r.period: r for r in learned_cash_flow_forecast(fact, date(2026, 6, 30)).collect()}
+    assert [(rows[k].open_lines, rows[k].open_balance, rows[k].expected_collections) for k in (1, 2, 3)] == [(2, 100.0, 100.0), (2, 100.0, 0.0), (2, 100.0, 0.0)]
+
+
+def test_forecast_comes_near_what_was_collected(spark, data_root):
+    as_of = date(2025, 12, 31)
+    fact = RawStar(spark, os.path.join(data_root, "sf0.01")).fact
+    expected = learned_cash_flow_forecast(fact, as_of).agg(F.sum("expected_collections")).first()[0]
+    owed = fact.where(f"Amount > 0 AND ServiceDate <= DATE'{as_of}' AND PaidDate > DATE'{as_of}' AND PaidDate <= DATE'{as_of}' + 90")
+    collected = owed.agg(F.sum("PaidAmount")).first()[0]
+    assert abs(expected / collected - 1) < 0.3, (expected, collected)
