@@ -278,7 +278,7 @@ def archive_snapshot(spark: SparkSession, data_dir: str, run_ts: datetime = DEFA
     path = f"{data_dir.rstrip('/')}/emr_transactions.parquet"
     archived = store.archive_table(spark, path, new_workspace(spark, "archive"), "emr_transactions", run_ts)
     if archived is None:
-        return spark.createDataFrame([], read_table(spark, data_dir, "emr_transactions").schema)
+        return spark.createDataFrame([], ingest.TRANSACTIONS_EXTRACT)
     return archived
 
 

@@ -219,6 +219,12 @@ def emr_incremental_extract(rows: DataFrame, source: str, since: date, column: s
     return rows.where((F.col("datasource") == F.lit(source)) & (F.col(column) >= F.lit(since)))
 
 
+TRANSACTIONS_EXTRACT = """TransactionID string, EncounterID string, PatientID string, ProviderID string, DeptID string,
+    VisitDate date, ServiceDate date, PaidDate date, VisitType string, Amount double, AmountType string, PaidAmount double,
+    ClaimID string, PayorID string, ProcedureCode int, ICDCode string, LineOfBusiness string, MedicaidID string,
+    MedicareID string, InsertDate date, ModifiedDate date, datasource string"""
+
+
 # --- the audit log ------------------------------------------------------------------
 
 AUDIT_SCHEMA = T.StructType(

@@ -34,20 +34,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV files as text: no type inference, every column a string.
+def csv_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Header CSV files, those in subfolders included, as text; an empty field is NULL.
 
-    Adds ``source_file``, the path of the file each row came from.
+    Quoted values may hold commas, doubled quotes and line breaks.  Adds
+    ``source_file``, the path of the file each row came from.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    reader = reader.option("quote", '"').option("escape", "\\")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', recursiveFileLookup=True)
+    rows = reader.csv(paths if isinstance(paths, str) else list(paths))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns], path.alias("source_file"))
 
 
-def json_records_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+def json_records_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
     """JSON-lines documents, with a declared schema when given (no inference pass)."""
     reader = spark.read
     if schema is not None:

@@ -40,6 +40,12 @@ def test_archive_goes_to_unpadded_dated_folder_and_keeps_repeats(spark, tmp_path
     assert store.archive_table(spark, str(tmp_path / "missing"), str(tmp_path), "things", run_ts) is None
 
 
+def test_a_missing_table_archives_no_rows(spark, data_root, tmp_path):
+    archived = jobs.archive_snapshot(spark, str(tmp_path))
+    assert archived.count() == 0
+    assert archived.dtypes == read_table(spark, os.path.join(data_root, "odd"), "emr_transactions").dtypes
+
+
 def test_preview_rows_come_from_the_table(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     preview = jobs.bronze_preview(spark, data_dir)
