@@ -91,5 +91,5 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How usual each document's wording is in the corpus, by a bigram model with backoff."""
+    """How usual each document's wording is in the corpus, by a trigram model with backoff."""
     return ngram_scores.score_documents(_table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revcycle.llm.words import mix, split_words
 
 #: Words of the longest n-grams.
-ORDER = 2
+ORDER = 3
 #: Each step to a shorter n-gram costs this factor.
 BACKOFF = 0.4
 #: Rarer n-grams count as unseen: the document itself holds one.

@@ -94,3 +94,10 @@ def test_backoff_scores(spark, order, monkeypatch):
     for row in found:
         assert row.n_words == want[row.doc_id][0] and row.log_score == pytest.approx(want[row.doc_id][1], rel=1e-5)
     assert ngram_scores.score_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_scores_look_two_words_back_by_default(spark):
+    rows = letters(5, 40, 30)
+    want = brute.backoff_scores([r[:2] for r in rows], 3)
+    found = ngram_scores.score_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r.doc_id: r.log_score for r in found} == pytest.approx({doc: score for doc, (_, score) in want.items()}, rel=1e-5)
