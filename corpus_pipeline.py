@@ -1,7 +1,7 @@
 """From raw documents to shards of training text.
 
-``run(spark, data_dir)`` takes ``documents`` through five stages: documents in
-no known language go, one document of each near-duplicate group stays, documents
+``run(spark, data_dir)`` takes ``documents`` through five stages: documents
+without letters go, one document of each near-duplicate group stays, documents
 that repeat the benchmark go, the sources are mixed to their target weights, and
 the mix is dealt into shards of equal size.  Every stage is written to the
 session's shared folder before the next one reads it.
@@ -17,8 +17,14 @@ from revcycle.session import new_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters; the model learns from the labelled ones."""
-    found = language_id.identify_languages(docs, language_id.train(docs))
+    """Drop documents without text or letters; the model learns from the labelled ones.
+
+    Where no document is labelled, no language can be told, and all with letters stay.
+    """
+    model = language_id.train(docs.where(F.col("lang") != language_id.UNDETERMINED))
+    if not model.languages:
+        return docs.where(language_id.has_letters("text"))
+    found = language_id.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

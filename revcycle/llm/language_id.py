@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,11 @@ def _labeller(model: LanguageModel, text_column: str, keep: list[str], penalty:
     return label
 
 
+def has_letters(text_column: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(
     documents: DataFrame, model: LanguageModel, keep: list[str] | None = None, text_column: str = "text", penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
@@ -194,7 +199,7 @@ def identify_languages(
     if not model.languages:
         values = (F.lit(UNDETERMINED), F.lit(0.0), F.array())
         return documents.select(*keep, *[v.cast(k).alias(n) for v, k, n in zip(values, kinds, names)])
-    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    lettered = has_letters(text_column).alias("_lettered")
     prepared = documents.select(*dict.fromkeys([*keep, text_column]), lettered)
     added = T.StructType.fromDDL(", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
     return prepared.mapInArrow(_labeller(model, text_column, keep, penalty), T.StructType([documents.schema[c] for c in keep] + added.fields))

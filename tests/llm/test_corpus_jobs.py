@@ -146,3 +146,10 @@ def test_pipeline_keeps_clean_documents_and_deals_all(spark, data_root):
         assert kept.columns == docs.columns and 0.85 * docs.count() < kept.count() <= docs.count()
     shards = corpus_pipeline.run(spark, folder)
     assert shards.count() > 0 and shards.groupBy("shard").agg((F.max("slot") + 1 - F.count("*")).alias("gap")).where("gap <> 0").count() == 0
+
+
+def test_lettered_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 .. 7", None), (3, None, None), (4, "и это", None), (5, "", None)]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([*rows, (6, "more words", label)], "doc_id long, text string, lang string")
+        assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4, 6}
