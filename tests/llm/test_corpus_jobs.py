@@ -153,3 +153,10 @@ def test_lettered_documents_stay_where_no_language_is_known(spark):
     for label in (None, "und"):
         docs = spark.createDataFrame([*rows, (6, "more words", label)], "doc_id long, text string, lang string")
         assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4, 6}
+
+
+def test_near_duplicate_removal_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (None, "no id"), (None, None), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[3:7]], key=str)
