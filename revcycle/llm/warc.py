@@ -39,15 +39,16 @@ def first_copies(pages: DataFrame) -> DataFrame:
     """Add ``first_id``: for a page whose payload an earlier id has too, the smallest such id; else null.
 
     Payloads of fewer than 100 bytes never count as copies.  Only ids and
-    digests are grouped; the pages are joined by their own ids, so a payload
-    that very many pages share is spread over tasks.
+    digests are grouped; the pages are joined by their own ids and digests, so a
+    payload that very many pages share is spread over tasks, and rows that share
+    an id are told apart.
     """
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.select("page_id", F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
-    digests = digests.where(F.col("size") >= SMALLEST_REVISIT).select("page_id", "digest")
+    pages = pages.drop("first_id").withColumn("digest", F.sha2(payload, 256))
+    digests = pages.where(F.octet_length(payload) >= SMALLEST_REVISIT).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(firsts, "digest").where("page_id <> first_id").select("page_id", "first_id")
-    return pages.drop("first_id").join(copies, "page_id", "left")
+    copies = digests.join(firsts, "digest").where("page_id <> first_id").select("page_id", "digest", "first_id").distinct()
+    return pages.join(copies, ["page_id", "digest"], "left").drop("digest")
 
 
 def _record(page: dict, date: str) -> bytes:

@@ -160,3 +160,13 @@ def test_near_duplicate_removal_keeps_rows_without_id_and_one_of_repeated_rows(s
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([rows[0], *rows[3:7]], key=str)
+
+
+def test_pages_that_share_an_id_give_a_record_each(spark):
+    first, other = "first page " * 20, "other page " * 20
+    rows = [(1, "u", first), (2, "u", first), (2, "u", other), (3, "u", first), (3, "u", first), (None, "u", first)]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_workspace(spark, "test-warc"))
+    found = [(r.record_id, r.refers_to, r.payload.decode()) for r in warc.read_archives(archives).collect()]
+    name = "<urn:page:{}>".format
+    copies = [(name(i), name(1), "") for i in (2, 3, 3)]
+    assert sorted(found, key=str) == sorted([(name(1), None, first), (name(2), None, other), (name(None), None, first), *copies], key=str)
