@@ -25,6 +25,8 @@ from revcycle.session import new_workspace
 WINDOW = 35
 #: Low bits of a sort key that hold a position.
 _PLACE_BITS = 30
+#: What tells texts apart: the document's id (0 if it has none) and a hash of the text.
+_TEXT = ["id", "text_hash"]
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,18 +58,19 @@ def _runs(documents: DataFrame, window: int) -> DataFrame:
             count = np.diff(new, append=len(at))
             content = mix(np.add.reduceat(mix(hashes), new) + count.astype(np.uint64)) if len(new) else hashes
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(document)),
+                **{name: batch[name].take(pa.array(document)) for name in _TEXT},
                 "first": pa.array((at[new] - words.offsets[document]).astype(np.int32)),
                 "windows": pa.array(count.astype(np.int32)),
                 "anchor": pa.array(anchor[new].view(np.int64)),
                 "content": pa.array(content.view(np.int64)),
             })
 
-    return documents.mapInArrow(cut, "doc_id long, first int, windows int, anchor long, content long")
+    return documents.mapInArrow(cut, "id long, text_hash long, first int, windows int, anchor long, content long")
 
 
-def _per_document(runs: DataFrame, name: str) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias(name))
+def _with_runs(documents: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+    """Add the runs of each text; rows that repeat a text under one id share them."""
+    return documents.join(runs.groupBy(*_TEXT).agg(F.collect_set(F.struct("first", "windows")).alias(name)), _TEXT, "left")
 
 
 def _places(runs: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,33 +92,33 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
             document = np.searchsorted(words.offsets, at, "right") - 1
             hashes = run_hashes(words.hashes, window)[at] if len(at) else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(document)),
+                **{name: batch[name].take(pa.array(document)) for name in _TEXT},
                 "first": pa.array((at - words.offsets[document]).astype(np.int32)),
                 "hash": pa.array(hashes.view(np.int64)),
             })
 
-    return texts.where("runs IS NOT NULL").mapInArrow(cut, "doc_id long, first int, hash long")
+    return texts.where("runs IS NOT NULL").mapInArrow(cut, "id long, text_hash long, first int, hash long")
 
 
 def repeated_runs(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``first`` and ``windows`` of all windows that also start anywhere else."""
+    """Text, ``first`` and ``windows`` of all windows that also start anywhere else."""
     spark = documents.sparkSession
     folder = new_workspace(spark, "passages")
     runs = _runs(documents, window)
     anchors = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     runs.join(anchors, "anchor", "left_semi").write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "windows")).alias("run"))
+    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "first", "windows")).alias("run"))
     contents.write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     whole = runs.join(contents.where("copies > 1").select("content"), "content", "left_semi")
     varied = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 AND fewest = 1")
     compared = contents.join(varied, "anchor", "left_semi").select("run.*")
-    texts = documents.join(_per_document(compared, "runs"), "doc_id", "left")
+    texts = _with_runs(documents, compared, "runs")
     single = _single_windows(texts, window)
     again = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    parts = single.join(again, "hash", "left_semi").select("doc_id", "first", F.lit(1).alias("windows"))
-    return whole.select("doc_id", "first", "windows").unionByName(parts)
+    parts = single.join(again, "hash", "left_semi").select(*_TEXT, "first", F.lit(1).alias("windows"))
+    return whole.select(*_TEXT, "first", "windows").unionByName(parts)
 
 
 def kept_bytes(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,10 +140,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
 
     Windows are judged on the input, so all copies of a passage go.  Kept words
     are joined by one space.  Null and empty texts have no words and an empty
-    kept text.  ``doc_id`` tells documents apart; those without one are compared
-    with the others but lose nothing.  Other columns are ignored.
+    kept text.  Rows without an id and rows that share one are documents like any
+    other.  Other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    number = F.col("doc_id").cast("long")
+    documents = documents.select(number.alias("doc_id"), "text", F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -159,5 +163,5 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
                 "kept_text": text.cast(pa.string()),
             })
 
-    repeated = _per_document(repeated_runs(documents, window), "repeated")
-    return documents.join(repeated, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    repeated = _with_runs(documents, repeated_runs(documents, window), "repeated").select("doc_id", "text", "repeated")
+    return repeated.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")

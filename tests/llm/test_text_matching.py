@@ -101,3 +101,11 @@ def test_scores_look_two_words_back_by_default(spark):
     want = brute.backoff_scores([r[:2] for r in rows], 3)
     found = ngram_scores.score_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
     assert {r.doc_id: r.log_score for r in found} == pytest.approx({doc: score for doc, (_, score) in want.items()}, rel=1e-5)
+
+
+def test_repeated_passages_of_rows_without_or_with_equal_ids(spark):
+    texts = [text for _, text, _ in letters(6, 40, 30)] + ["p q r s t u v w", "z q r s t y", "p q r s t u v w", "k l m n o", "n o"]
+    ids = [None if i % 3 == 0 else i % 7 for i in range(len(texts))]
+    kept = remove_repeated_passages(spark.createDataFrame([(d, t, "") for d, t in zip(ids, texts)], DOCUMENTS), 4).collect()
+    want = brute.without_repeats(list(enumerate(texts)), 4)
+    assert sorted(map(str, map(tuple, kept))) == sorted(str((ids[i], *row)) for i, row in want.items())
