@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from revcycle.llm.words import PUNCTUATION, Words, hash_spans, slices, split_words
 
-#: Training documents for each language, about; a fixed random choice beyond.
+#: Different training texts for each language, about; a fixed random choice beyond.
 TRAINING_DOCUMENTS = 5000
 #: Table rows for each of the three features; with the number of languages it bounds the model's size.
 BUCKETS = 1 << 16
@@ -98,15 +98,16 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language are left out.
 
-    Languages with more than ``documents_per_language`` documents give a random
-    choice of about that many, the same in every run.
+    Languages with more than ``documents_per_language`` different texts give a
+    random choice of about that many, the same in every run.  A repeated text
+    counts once.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {r.lang: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((3 * BUCKETS, 0), np.float32), np.zeros((SCRIPTS, 0), bool))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, documents_per_language / n)])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("lang", "text").distinct()
     counts = chosen.mapInArrow(_count_features, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(sizes)
     column = np.searchsorted(np.array(languages, object), counts["lang"].to_numpy(zero_copy_only=False))

@@ -170,3 +170,10 @@ def test_pages_that_share_an_id_give_a_record_each(spark):
     name = "<urn:page:{}>".format
     copies = [(name(i), name(1), "") for i in (2, 3, 3)]
     assert sorted(found, key=str) == sorted([(name(1), None, first), (name(2), None, other), (name(None), None, first), *copies], key=str)
+
+
+def test_repeated_texts_count_once_in_training(spark):
+    rows = [("few words here", "en")] * 3000 + [("quelques mots", "fr"), ("encore des mots", "fr")]
+    once = language_id.train(spark.createDataFrame(sorted(set(rows)), "text string, lang string"), 2)
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), 2)
+    assert model.scripts.any(axis=0).all() and (model.features == once.features).all()
