@@ -18,6 +18,7 @@ from revcycle.llm import (
     ngram_scores,
     repeated_passages,
     sharding,
+    simhash,
     warc,
 )
 from revcycle.session import new_workspace
@@ -93,3 +94,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual each document's wording is in the corpus, by a trigram model with backoff."""
     return ngram_scores.score_documents(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that close fingerprints link it to."""
+    return simhash.simhash_groups(_table(spark, data_dir, "documents"))
