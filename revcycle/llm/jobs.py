@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revcycle.llm import (
     conversations,
     decontamination,
+    filter_audit,
     language_id,
     mixing,
     near_duplicates,
@@ -99,3 +100,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group that close fingerprints link it to."""
     return simhash.simhash_groups(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, for every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
