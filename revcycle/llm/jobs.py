@@ -18,6 +18,7 @@ from revcycle.llm import (
     near_duplicates,
     ngram_scores,
     repeated_passages,
+    search,
     sharding,
     simhash,
     warc,
@@ -105,3 +106,8 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each language, for every order of applying them."""
     return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
