@@ -11,19 +11,21 @@ derive the star from the raw tables unless ``star`` gives them a published one.
 from __future__ import annotations
 
 import secrets
+import uuid
 from datetime import date, datetime, timezone
 from functools import reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.models import cash_forecast, identity, propensity
-from revcycle.plans import analytics, checks, deidentified, ingest, ingest_runs, replay, reports, silver, trends
+from revcycle.plans import analytics, care, checks, deidentified, gold, ingest, ingest_runs, payments, profile, reach, registry, replay, reports, silver, trends
 from revcycle.plans.refresh import end_to_end_refresh_run, incremental_refresh_run, silver_gold_refresh_run
 from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, PublishedStar, RawStar, Star
 from revcycle.session import new_workspace
-from revcycle.sources import store
-from revcycle.sources.tables import read_table
+from revcycle.sources import catalog, store
+from revcycle.sources.tables import BRONZE_TABLES, read_table
 from revcycle.streaming import jobs as streaming_jobs
 
 
@@ -86,14 +88,19 @@ REPORTS = [
 ]
 
 
-def published_star_reports(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Publish the star once, write all nine reports from it, and list their figures."""
+def published_star_reports(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, root: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """Publish the star once, write all nine reports from it, and list their figures.
+
+    Every run publishes new versions under ``root``.  To finish an interrupted
+    run without writing its tables again, pass that run's ``run_ts`` and ``as_of``.
+    """
     root = root or new_workspace(spark, "reports")
-    raw, version = _star(spark, data_dir, as_of=as_of), store.version_name(DEFAULT_RUN_TS)
-    gold = {"fact_transactions": raw.fact} | {n: getattr(raw, n) for n in ("dim_department", "dim_provider", "dim_cpt_code", "dim_icd")}
-    for name, table in gold.items():
-        store.publish(table, f"{root}/gold/{name}", version)
-    star = PublishedStar(spark, root)
+    run_ts = run_ts or datetime.now(timezone.utc)
+    raw, version = _star(spark, data_dir, run_ts, as_of), f"{store.version_name(run_ts)}-{as_of:%Y%m%d}"
+    tables = {"fact": "fact_transactions"} | {n: n for n in ("dim_department", "dim_provider", "dim_cpt_code", "dim_icd")}
+    star = SimpleNamespace(**{name: store.publish(getattr(raw, name), f"{root}/gold/{table}", version) for name, table in tables.items()})
     figures = []
     for report in REPORTS:
         name = report.__name__
@@ -195,6 +202,41 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(_star(spark, data_dir).fact, "fact_transactions")
 
 
+def _publish_named_star(spark: SparkSession, data_dir: str, root: str | None, run_ts: datetime) -> None:
+    """Replace the seven gold tables of the catalog, creating those that are absent."""
+    root, star = root or new_workspace(spark, "named_tables"), _star(spark, data_dir, run_ts)
+    version = f"{store.version_name(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
+    for name, columns in gold.GOLD_TABLES.items():
+        catalog.publish_table(getattr(star, "fact" if name == "fact_transactions" else name), f"gold.{name}", columns, root, version)
+
+
+def gold_named_tables(spark: SparkSession, data_dir: str, root: str | None = None, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the star as tables of the schema ``gold`` and describe their columns, read back by name."""
+    _publish_named_star(spark, data_dir, root, run_ts)
+    described = [row for name in gold.GOLD_TABLES for row in catalog.describe_table(spark, f"gold.{name}")]
+    return spark.createDataFrame(described, COLUMN_DESCRIPTION)
+
+
+COLUMN_DESCRIPTION = "table_name string, position int, column_name string, column_type string, row_count long, null_count long"
+
+BILLED_BY_CATEGORY = """
+SELECT f.datasource, c.procedure_code_category, count(*) AS line_count,
+    CAST(sum(CAST(f.Amount AS decimal(18,4))) AS double) AS total_billed,
+    CAST(sum(CAST(coalesce(f.PaidAmount, 0) AS decimal(18,4))) AS double) AS total_collected
+FROM fact_transactions f LEFT JOIN dim_cpt_code c ON c.cpt_codes = f.ProcedureCode
+GROUP BY f.datasource, c.procedure_code_category
+"""
+
+
+def star_sql_question(spark: SparkSession, data_dir: str, question: str = BILLED_BY_CATEGORY, root: str | None = None) -> DataFrame:
+    """Answer one SQL SELECT over the published star; by default what each hospital bills and collects per procedure category.
+
+    The question names the gold tables without their schema.
+    """
+    _publish_named_star(spark, data_dir, root, DEFAULT_RUN_TS)
+    return catalog.ask(spark, question, "gold", list(gold.GOLD_TABLES))
+
+
 def silver_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_gold_refresh_run(spark, data_dir, new_workspace(spark, "refresh"), DEFAULT_RUN_TS, DEFAULT_AS_OF)
 
@@ -435,6 +477,62 @@ def deidentified_transactions(
     return deidentified.deidentified_transactions(s.fact, s.dim_patient, as_of, secret or secrets.token_hex(32))
 
 
+# --- payments and care -------------------------------------------------------------------------
+
+def payment_survival_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return payments.payment_survival_curve((star or _star(spark, data_dir, as_of=as_of)).silver_transactions, as_of)
+
+
+def accounts_receivable_days(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    return payments.accounts_receivable_days((star or _star(spark, data_dir, as_of=as_of)).fact, as_of)
+
+
+def payment_allocation(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    return payments.payment_allocation((star or _star(spark, data_dir)).fact)
+
+
+def payor_decision_times(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _star(spark, data_dir, as_of=as_of)
+    return payments.payor_decision_times(s.silver_claims, silver.stage_claims(s.bronze_claims), as_of)
+
+
+def episodes_of_care(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
+    return care.episodes_of_care(s.silver_encounters, s.fact)
+
+
+def procedure_bundles(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001, min_confidence: float = 0.3, root: str | None = None, star: Star | None = None
+) -> DataFrame:
+    """Procedures billed together; encounters that lack an expected one are written to ``<root>/missing_codes``."""
+    root, version = root or new_workspace(spark, "bundles"), store.version_name(datetime.now(timezone.utc))
+    encounters = store.publish(care.encounter_codes((star or _star(spark, data_dir)).fact), f"{root}/encounter_codes", version)
+    bundles = store.publish(care.procedure_bundles(encounters, min_share), f"{root}/bundles", version)
+    store.publish(care.missing_codes(encounters, bundles, min_confidence), f"{root}/missing_codes", version)
+    return bundles
+
+
+def patient_reach_by_period(spark: SparkSession, data_dir: str, root: str | None = None, star: Star | None = None) -> DataFrame:
+    """Distinct patients over every span of months, from monthly summaries stored under ``root``."""
+    root, version = root or new_workspace(spark, "reach"), store.version_name(datetime.now(timezone.utc))
+    sketches = reach.monthly_patient_sketches((star or _star(spark, data_dir)).fact)
+    return reach.patient_reach_by_period(store.publish(sketches, f"{root}/monthly_patients", version))
+
+
+def registry_record_at_service(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
+    return registry.registry_record_at_service(s.fact, s.dim_provider, read_table(spark, data_dir, "registry_extracts"))
+
+
+def provider_name_match(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
+    return registry.provider_name_match(s.dim_provider, s.dim_npi)
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile({name: read_table(spark, data_dir, name) for name in BRONZE_TABLES})
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _path(data_dir: str, name: str) -> str:

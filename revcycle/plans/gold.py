@@ -83,3 +83,27 @@ def fact_transactions(silver_transactions: DataFrame, run_ts: datetime) -> DataF
         "CAST(ProcedureCode AS string) AS ProcedureCode",
         "VisitType", "ServiceDate", "PaidDate", "Amount", "PaidAmount", "AmountType", "ClaimID", "datasource",
     ).withColumn("refreshed_at", F.lit(run_ts).cast("timestamp"))
+
+
+#: Column names and types of every gold table, as declared in the catalog.
+GOLD_TABLES = {
+    "dim_patient": (
+        "patient_key string, src_patientid string, firstname string, lastname string, middlename string, ssn string, "
+        "phonenumber string, gender string, dob date, address string, datasource string"
+    ),
+    "dim_provider": "ProviderID string, FirstName string, LastName string, DeptID string, NPI bigint, datasource string",
+    "dim_department": "Dept_Id string, SRC_Dept_Id string, Name string, datasource string",
+    "dim_cpt_code": (
+        "cpt_codes string, procedure_code_category string, procedure_code_descriptions string, code_status string, refreshed_at timestamp"
+    ),
+    "dim_icd": "icd_code string, icd_code_type string, code_description string, refreshed_at timestamp",
+    "dim_npi": (
+        "npi_id string, first_name string, last_name string, position string, organisation_name string, "
+        "last_updated string, refreshed_at timestamp"
+    ),
+    "fact_transactions": (
+        "TransactionID string, SRC_TransactionID string, EncounterID string, FK_PatientID string, FK_ProviderID string, "
+        "FK_DeptID string, ICDCode string, ProcedureCode string, VisitType string, ServiceDate date, PaidDate date, "
+        "Amount double, PaidAmount double, AmountType string, ClaimID string, datasource string, refreshed_at timestamp"
+    ),
+}

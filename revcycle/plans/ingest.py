@@ -344,7 +344,7 @@ def config_driven_load(
                 rows = rows.where(F.col(spec.watermark) >= F.lit(bookmark))
             table_root = f"{bronze_root.rstrip('/')}/{spec.targetpath}"
             store.archive_snapshot(spark, table_root, bronze_root, spec.targetpath, run_ts)
-            return store.publish(rows, table_root, version).count()
+            return store.publish_counted(rows, table_root, version)[1]
         except Exception as err:  # one table's failure must not stop the others
             log.warning("load of %s %s failed: %s", spec.datasource, spec.tablename, err)
             return None

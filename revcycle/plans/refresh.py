@@ -44,11 +44,6 @@ GOLD_JOBS = {
 RESULT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def _publish_counted(df: DataFrame, root: str, version: str) -> tuple[DataFrame, int]:
-    written = store.publish(df, root, version)
-    return written, written.count()
-
-
 def silver_gold_refresh_star(star: RawStar, root: str, parallel_jobs: int = len(SILVER_JOBS)) -> DataFrame:
     """Run the nine silver jobs over ``star``'s raw inputs, then the six dimensions and the fact.
 
@@ -65,7 +60,7 @@ def silver_gold_refresh_star(star: RawStar, root: str, parallel_jobs: int = len(
 
     def run_silver(name: str) -> tuple[str, DataFrame | None]:
         try:
-            written, n = _publish_counted(getattr(star, name), f"{root}/silver/{name}", version)
+            written, n = store.publish_counted(getattr(star, name), f"{root}/silver/{name}", version)
         except Exception as err:  # the previous version of this table stays current
             log.warning("silver job %s failed: %s", name, err)
             return name, None
@@ -74,7 +69,7 @@ def silver_gold_refresh_star(star: RawStar, root: str, parallel_jobs: int = len(
 
     def run_gold(name: str, source: DataFrame) -> None:
         _, build = GOLD_JOBS[name]
-        _, counts[name] = _publish_counted(build(source, star.run_ts), f"{root}/gold/{name}", version)
+        _, counts[name] = store.publish_counted(build(source, star.run_ts), f"{root}/gold/{name}", version)
 
     readers: dict[str, list[str]] = {}
     for name, (source, _) in GOLD_JOBS.items():

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
@@ -101,6 +102,16 @@ def publish(df: DataFrame, root: str, version: str, files: int | None = None) ->
     return spark.read.parquet(target)
 
 
+def publish_counted(df: DataFrame, root: str, version: str) -> tuple[DataFrame, int]:
+    """:func:`publish`, with the number of rows, counted while they are written."""
+    if is_committed(df.sparkSession, version_path(root, version)):
+        written = publish(df, root, version)
+        return written, written.count()
+    seen = Observation()
+    written = publish(df.observe(seen, F.count(F.lit(1)).alias("rows")), root, version)
+    return written, seen.get["rows"]
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> DataFrame:
     """Plain Parquet write (``overwrite`` or ``append``), returned read back."""
     out = df.coalesce(files) if files else df

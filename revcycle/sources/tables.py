@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RAW_TABLES = (
+#: Tables that bronze loads copy from the hospitals, landed files and the registry.
+BRONZE_TABLES = (
     "emr_transactions",
     "emr_encounters",
     "patients_hosa",
@@ -19,8 +20,6 @@ RAW_TABLES = (
     "cpt_landing",
     "icd_nodes",
     "npi_responses",
-    "load_config",
-    "load_audit",
 )
 
 

@@ -21,12 +21,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, float):
+        return float(f"{v:.12g}")  # the last digits depend on the order of multiplying
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, Decimal):
-        return float(v)
+        return _norm(float(v))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
