@@ -67,7 +67,7 @@ def provider_efficiency(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 
 def payment_status_mix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
     s = star or _star(spark, data_dir, as_of=as_of)
-    return reports.payment_status_mix(s.fact, s.dim_cpt_code, s.dim_icd, s.dim_department, as_of)
+    return reports.payment_status_mix(s.fact, s.dim_cpt_code, s.dim_department, as_of)
 
 
 def cash_flow_projection(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:

@@ -11,10 +11,10 @@ Shared measures (defined once here):
 Plan notes.  A report that left-joins a dimension only to count a line once
 per matching dimension row never needs the dimension's columns, so the
 dimension is first reduced to one row per key with its row count ``k`` and
-each line is weighted by ``k``: no line is ever duplicated, and the reduced
-dimension is at most as large as the dimension.  Reports grouped by dimension
-attributes aggregate the fact by its foreign keys first (partial aggregation
-before the shuffle), join the small aggregate to the dimension, and re-group.
+each group of lines is weighted by ``k``: no line is ever duplicated.  All
+reports that use a dimension aggregate the fact by its foreign keys first
+(partial aggregation before the shuffle), join the small aggregate to the
+dimension, and re-group.
 Money is summed exactly as decimals; ratios round half-up from exact values.
 Expressions are written as SQL text: Catalyst sees the same plan, and the
 driver builds it with a handful of calls.
@@ -73,8 +73,19 @@ def key_multiplicity(dim: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
+def aggregate_left_joined(
+    lines: DataFrame, group: str, sums: dict[str, str], lookups: Sequence[tuple[str, DataFrame, str]]
+) -> DataFrame:
+    """Sums by ``group`` (``<expression> AS <name>``) over what a chain of left joins would make of the lines.
+
+    The lines are summed by group and foreign keys before any join.
+    """
+    partials = _agg(lines, [group, *[key for key, _, _ in lookups]], [f"{sum_sql} AS {name}" for name, sum_sql in sums.items()])
+    return _agg(weight_by_left_joins(partials, lookups), [group.split(" AS ")[-1]], [f"sum({name} * w) AS {name}" for name in sums])
+
+
 def weight_by_left_joins(fact: DataFrame, lookups: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Add ``w``: the number of rows a chain of left joins would make of each line."""
+    """Add ``w``: the number of rows a chain of left joins would make of each row."""
     out = fact
     factors = []
     for i, (fk, dim, key) in enumerate(lookups):
@@ -124,25 +135,19 @@ def collection_turnaround(
 ) -> DataFrame:
     """Last ``months`` of lines by payment-lag bucket (unpaid lines in their own bucket)."""
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    lines = weight_by_left_joins(
-        lines, [("FK_DeptID", dim_department, "Dept_Id"), ("FK_ProviderID", dim_provider, "ProviderID")]
-    )
     lag_bucket = bucket("lag", [(30, "0-30 days"), (60, "31-60 days"), (90, "61-90 days")], "90+ days")
-    lines = lines.selectExpr(
-        "*",
-        f"CASE WHEN PaidDate IS NULL THEN 'Unpaid' ELSE {lag_bucket} END AS aging_bucket",
-        "CASE WHEN PaidDate IS NULL THEN age ELSE lag END AS days",
-    )
-    agg = _agg(
+    days = "CASE WHEN PaidDate IS NULL THEN age ELSE lag END"
+    agg = aggregate_left_joined(
         lines,
-        ["aging_bucket"],
-        [
-            "CAST(sum(w) AS bigint) AS transaction_count",
-            f"sum({AMOUNT} * w) AS billed",
-            f"sum({COLLECTED} * w) AS collected",
-            "sum(days * w) AS day_sum",
-            "sum(CASE WHEN days IS NOT NULL THEN w ELSE 0 END) AS day_n",
-        ],
+        f"CASE WHEN PaidDate IS NULL THEN 'Unpaid' ELSE {lag_bucket} END AS aging_bucket",
+        {
+            "transaction_count": "count(1)",
+            "billed": f"sum({AMOUNT})",
+            "collected": f"sum({COLLECTED})",
+            "day_sum": f"sum({days})",
+            "day_n": f"count({days})",
+        },
+        [("FK_DeptID", dim_department, "Dept_Id"), ("FK_ProviderID", dim_provider, "ProviderID")],
     )
     out = agg.selectExpr(
         "aging_bucket",
@@ -168,11 +173,11 @@ def ar_category(age: str) -> str:
 def aged_receivables(fact: DataFrame, dim_department: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Open balances over all dates by age bucket, with each bucket's share of the total."""
     lines = open_balances(with_measures(fact, as_of))
-    lines = weight_by_left_joins(lines, [("FK_DeptID", dim_department, "Dept_Id")])
-    agg = _agg(
+    agg = aggregate_left_joined(
         lines,
-        [f"{ar_category('age')} AS ar_aging_category"],
-        ["CAST(sum(w) AS bigint) AS claim_count", "sum(balance * w) AS ar"],
+        f"{ar_category('age')} AS ar_aging_category",
+        {"claim_count": "count(1)", "ar": "sum(balance)"},
+        [("FK_DeptID", dim_department, "Dept_Id")],
     )
     agg = agg.withColumn("total", F.sum("ar").over(Window.partitionBy()))
     out = agg.selectExpr(
@@ -318,31 +323,26 @@ PAYMENT_STATUS = (
 def payment_status_mix(
     fact: DataFrame,
     dim_cpt_code: DataFrame,
-    dim_icd: DataFrame,
     dim_department: DataFrame,
     as_of: date = DEFAULT_AS_OF,
     months: int = 6,
 ) -> DataFrame:
-    """Counts, shares, amounts and mean age of unpaid, partially and fully paid lines."""
+    """Counts, shares, amounts and mean age of unpaid, partially and fully paid lines.
+
+    The diagnosis dimension holds each code once, so joining it would change no figure.
+    """
     lines = with_measures(trailing_months(fact, months, as_of), as_of)
-    lines = weight_by_left_joins(
+    agg = aggregate_left_joined(
         lines,
-        [
-            ("ProcedureCode", dim_cpt_code, "cpt_codes"),
-            ("ICDCode", dim_icd, "icd_code"),
-            ("FK_DeptID", dim_department, "Dept_Id"),
-        ],
-    )
-    agg = _agg(
-        lines,
-        [f"{PAYMENT_STATUS} AS payment_status"],
-        [
-            "CAST(sum(w) AS bigint) AS claim_count",
-            f"sum({AMOUNT} * w) AS amount",
-            f"sum({PAID} * w) AS paid",
-            "sum(age * w) AS age_sum",
-            "sum(CASE WHEN age IS NOT NULL THEN w ELSE 0 END) AS age_n",
-        ],
+        f"{PAYMENT_STATUS} AS payment_status",
+        {
+            "claim_count": "count(1)",
+            "amount": f"sum({AMOUNT})",
+            "paid": f"sum({PAID})",
+            "age_sum": "sum(age)",
+            "age_n": "count(age)",
+        },
+        [("ProcedureCode", dim_cpt_code, "cpt_codes"), ("FK_DeptID", dim_department, "Dept_Id")],
     )
     agg = agg.withColumn("total", F.sum("claim_count").over(Window.partitionBy()))
     out = agg.selectExpr(
