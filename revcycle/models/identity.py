@@ -1,49 +1,48 @@
 """Linking patient records of the same person across hospitals and versions.
 
 Every record (a distinct staged patient row: one hospital's version of one
-patient) emits a few identity keys that survive typical noise:
+patient) emits a few identity keys that survive typical noise.  Two prove that
+records belong to one person:
 
 * its own source key, so versions of one hospital patient stay together;
-* SSN digits with birth date (the SSN's punctuation and spacing ignored);
+* SSN digits with birth date (the SSN's punctuation and spacing ignored).
+
+Two are only signs of it, as namesakes may be born on one day:
+
 * the phonetic codes (soundex) of first and last name, accents removed, with birth date;
 * phone digits and the sound of the first name with birth date, so twins who
   share a phone stay apart.
 
-Records sharing any key belong to one person.  The groups are the connected
-components of the record-key graph, found by label propagation: each record
-starts with its own id as label; each round every key takes the smallest
-label among its records and every record the smallest label among its keys.
-No record pairs are ever formed, so a key held by very many records costs one
-aggregate, not a quadratic number of comparisons.  Labels are checkpointed
-each round (into the shared checkpoint folder) to cut lineage.
+Groups with an SSN are settled by proof alone.  Signs link groups without one to
+each other, and to a group with an SSN if they point to no other such group, so
+people with different numbers are never joined, not even by way of others.
+
+The groups are the connected components of the record-key graph, found by label
+propagation: each record starts with its own id as label; each round every key
+takes the smallest label among its records and every record the smallest label
+among its keys.  No record pairs are ever formed, so a key held by very many
+records costs one aggregate, not a quadratic number of comparisons.  Labels are
+checkpointed each round (into the shared checkpoint folder) to cut lineage.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revcycle.session import shared_dir
 
-
-@F.pandas_udf(T.StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
-    """Letters without accents: decompose (NFKD) and drop the combining marks."""
-
-    def one(x):
-        if x is None:
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFKD", x) if not unicodedata.combining(ch))
-
-    return s.map(one)
+SSN = "ssn:"
+#: Accented Latin letters, and each one's letter without the accent.
+_ACCENTED = [chr(c) for c in range(0xC0, 0x250) if unicodedata.normalize("NFKD", chr(c))[0].isascii()]
+_PLAIN = [unicodedata.normalize("NFKD", c)[0] for c in _ACCENTED]
 
 
 def _letters(c: str):
-    return F.regexp_replace(F.lower(strip_accents(F.trim(F.col(c)))), "[^a-z]", "")
+    plain = F.translate(F.trim(F.col(c)), "".join(_ACCENTED), "".join(_PLAIN))
+    return F.regexp_replace(F.lower(plain), "[^a-z]", "")
 
 
 def _digits(c: str):
@@ -51,18 +50,20 @@ def _digits(c: str):
 
 
 def identity_keys(records: DataFrame) -> DataFrame:
-    """(rid, key) edges: the identity keys of each record; keys with a missing part are skipped."""
+    """The identity keys of each record, ``rid``; keys with a missing part are skipped.
+
+    ``is_proof`` tells keys that only one person has from mere signs.
+    """
     first, last = _letters("FirstName"), _letters("LastName")
     ssn, phone = _digits("SSN"), _digits("PhoneNumber")
     dob = F.col("DOB").cast("string")
-    keys = F.array(
-        F.concat(F.lit("source:"), F.col("Patient_Key")),
-        F.when(F.length(ssn) == 9, F.concat(F.lit("ssn:"), ssn, F.lit("|"), dob)),
-        F.when((F.length(first) > 0) & (F.length(last) > 0),
-               F.concat(F.lit("name:"), F.soundex(first), F.soundex(last), F.lit("|"), dob)),
+    proofs = [F.concat(F.lit("source:"), F.col("Patient_Key")), F.when(F.length(ssn) == 9, F.concat(F.lit(SSN), ssn, F.lit("|"), dob))]
+    signs = [
+        F.when((F.length(first) > 0) & (F.length(last) > 0), F.concat(F.lit("name:"), F.soundex(first), F.soundex(last), F.lit("|"), dob)),
         F.when((F.length(phone) >= 7) & (F.length(first) > 0), F.concat(F.lit("phone:"), phone, F.soundex(first), F.lit("|"), dob)),
-    )
-    return records.select("rid", F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
+    ]
+    keys = F.array(*[F.struct(key.alias("key"), F.lit(is_proof).alias("is_proof")) for is_proof, some in ((True, proofs), (False, signs)) for key in some])
+    return records.select("rid", F.inline(keys)).where("key IS NOT NULL").distinct()
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
@@ -92,6 +93,22 @@ def connected_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def person_labels(keys: DataFrame) -> DataFrame:
+    """(rid, label): the person that each record's :func:`identity_keys` lead to."""
+    keys = keys.checkpoint()
+    proven = connected_labels(keys.where("is_proof").select("rid", "key")).withColumnRenamed("label", "group")
+    grouped = keys.join(proven, "rid")
+    numbered = grouped.where(F.col("key").startswith(SSN)).select("group").distinct()
+    signs = grouped.where("NOT is_proof").select("group", "key").distinct()
+    loose = signs.join(numbered, "group", "left_anti").select(F.col("group").alias("rid"), "key")
+    clusters = connected_labels(loose).withColumnRenamed("label", "cluster")
+    pointed_at = signs.join(numbered, "group", "left_semi").groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    hosts = loose.join(pointed_at, "key").join(clusters, "rid").groupBy("cluster").agg(F.min("low").alias("host"), F.max("high").alias("other"))
+    hosts = hosts.where("host = other").select("cluster", "host")
+    placed = clusters.join(hosts, "cluster", "left").select(F.col("rid").alias("group"), F.coalesce("host", "cluster").alias("person"))
+    return proven.join(placed, "group", "left").select("rid", F.coalesce("person", "group").alias("label"))
+
+
 def patient_identity_resolution(staged_patients: DataFrame) -> DataFrame:
     """One row per distinct patient record with ``person_id``, the group it belongs to."""
     told_apart_by = ["Patient_Key", "SRC_ModifiedDate", "FirstName", "LastName", "SSN", "PhoneNumber", "DOB", "Address"]
@@ -99,7 +116,7 @@ def patient_identity_resolution(staged_patients: DataFrame) -> DataFrame:
     records = records.withColumn(
         "rid", F.concat_ws("|", F.col("Patient_Key"), F.col("SRC_ModifiedDate").cast("string"), F.xxhash64(*told_apart_by).cast("string"))
     )
-    labels = connected_labels(identity_keys(records))
+    labels = person_labels(identity_keys(records))
     linked = records.join(labels, "rid")
     sizes = linked.groupBy("label").agg(
         F.count(F.lit(1)).alias("person_records"), F.countDistinct("datasource").alias("person_hospitals")

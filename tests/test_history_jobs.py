@@ -160,6 +160,19 @@ def test_twins_who_share_a_phone_stay_apart(spark):
     assert found.select("person_id").distinct().count() == 2
 
 
+def test_namesakes_born_on_one_day_stay_apart(spark):
+    # made-up patients for the test: two numbers, one name; who has no number could be either of them
+    dob = date(2001, 4, 5)
+    people = [("A1", "Anna", "Berg", "123-45-6789", "555-0101"), ("B1", "Ana", "Berg", "987-65-4321", "555-0102"), ("B2", "Anna", "Berg", None, "555-0103")]
+    # this one is told from them by name, but linked to one by phone and to another record by name
+    people += [("A3", "Anna", "Moss", None, "555-0101"), ("B3", "Ána", "Moss", "", None)]
+    rows = [(f"{i}-hos-{i[0].lower()}", i, f"hos-{i[0].lower()}", None, first, last, ssn, phone, dob, None) for i, first, last, ssn, phone in people]
+    found = patient_identity_resolution(spark.createDataFrame(rows, PATIENTS)).collect()
+    person = {r.SRC_PatientID: r.person_id for r in found}
+    assert len({person[i] for i in ("A1", "B1", "B2")}) == 3
+    assert person["A1"] == person["A3"] == person["B3"]
+
+
 @pytest.mark.parametrize("n", [1])
 def test_identity_keeps_every_record(spark, data_root, n):
     from revcycle.plans.silver import staged_patients
