@@ -3,8 +3,9 @@
 With the hashes of all prefixes of a text at hand, the hash of any span takes
 one subtraction and one multiplication.  So a fingerprint can look at every
 span of a text, two spans can be compared at once, and the longest common
-extension of two places is found by binary search.  Arithmetic is modulo 2^64,
-which costs nothing; bytes have random coefficients.
+extension of two places is found by binary search.  Arithmetic is modulo the
+prime 2^61 - 1: with a power of two, some texts with a regular pattern have equal
+hashes whatever the base.
 """
 
 from __future__ import annotations
@@ -17,25 +18,46 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from revcycle.llm.words import mix, utf8
 
-MODULUS = 1 << 64
-BASE = 0xD1342543DE82EF95
+MODULUS = (1 << 61) - 1
+BASE = 0x1142543DE82EF95
 #: Bytes of the spans that a fingerprint samples.
 SPAN = 16
 #: Smallest span hashes kept in a fingerprint, one for each residue.
 BINS = 128
 #: Positions handled at once; powers are stored for so many and put together beyond.
-BLOCK = 1 << 19
+BLOCK = 1 << 15
+
+_HALF, _QUARTER, _ALL = np.uint64(31), np.uint64(30), np.uint64(61)
+_P = np.uint64(MODULUS)
+
+
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """Any 64-bit numbers modulo the prime."""
+    x = (x & _P) + (x >> _ALL)
+    return np.where(x >= _P, x - _P, x)
 
-#: Each byte's coefficient.
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+def _shift(x: np.ndarray) -> np.ndarray:
+    """2^31 times numbers below 2^63, not fully reduced: at most 2^61 + 2^33, as 2^61 equals 1."""
+    return (x >> _QUARTER) + ((x & np.uint64((1 << 30) - 1)) << _HALF)
+
+
+def multiply(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo the prime, from halves of 31 bits; 2^62 equals 2."""
+    low = np.uint64((1 << 31) - 1)
+    a1, a0, b1, b0 = a >> _HALF, a & low, b >> _HALF, b & low
+    return _reduce(np.uint64(2) * a1 * b1 + _shift(a1 * b0 + a0 * b1) + a0 * b0)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers)
+    powers = np.ones(1, np.uint64)
+    while len(powers) < count:
+        powers = np.concatenate([powers, multiply(powers, np.uint64(pow(base, len(powers), MODULUS)))])
+    return powers[:count]
 
 
+#: Each byte's coefficient.
+_BYTES = _reduce(mix(np.arange(1, 257, dtype=np.uint64)))
 _UP, _DOWN = _powers(BASE, BLOCK), _powers(pow(BASE, -1, MODULUS), BLOCK)
 
 
@@ -45,20 +67,18 @@ class PrefixHashes:
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
         for at in range(0, len(data), BLOCK):
-            part = _BYTES[data[at : at + BLOCK]]
-            part *= _UP[: len(part)]
+            part = multiply(_BYTES[data[at : at + BLOCK]], _UP[: len(data) - at])
             if at:
-                part *= np.uint64(pow(BASE, at, MODULUS))
-            part[:1] += self.sums[at : at + 1]
-            np.cumsum(part, out=self.sums[at + 1 : at + 1 + len(part)])
+                part = multiply(part, np.uint64(pow(BASE, at, MODULUS)))
+            # Halves are summed apart, so no sum in a block overflows.
+            high, low = np.cumsum(part >> _HALF), np.cumsum(part & np.uint64((1 << 31) - 1))
+            self.sums[at + 1 : at + 1 + len(part)] = _reduce(_shift(high) + low + self.sums[at])
         self.down = _powers(pow(BASE, -BLOCK, MODULUS), len(data) // BLOCK + 1)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of each span of bytes; equal spans have equal hashes wherever they are."""
-        hashes = self.sums[end] - self.sums[start]
-        if len(self.down) == 1:
-            return hashes * _DOWN[start]
-        return hashes * _DOWN[start % BLOCK] * self.down[start // BLOCK]
+        hashes = multiply(_reduce(self.sums[end] + _P - self.sums[start]), _DOWN[start % BLOCK])
+        return hashes if len(self.down) == 1 else multiply(hashes, self.down[start // BLOCK])
 
 
 def longest_common_extension(

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle.llm.components import connected_components
@@ -25,6 +25,8 @@ from revcycle.session import new_workspace
 SHINGLE = 5
 #: Per cent of the union that the intersection must reach.
 SIMILARITY = 75
+#: Sets that share a band from which on they meet under rare shingles instead.
+CROWDED = 64
 #: Bands in each of the two collections, and minhashes in a band.
 BANDS, BAND = 16, 3
 
@@ -125,16 +127,36 @@ def _links_between(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between sets that meet in a table but are in different groups so far.
 
     Sets are compared where they meet, in the first band that they share, and
-    only links leave the join.
+    only links leave the join.  Sets of crowded bands meet under rare shingles.
     """
     grouped = candidates.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     bands = grouped.select("id", "root", F.explode("first").alias("one"))
     open_bands = bands.groupBy("one").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high AND n > 2")
-    placed = bands.join(open_bands, "one", "left_semi").join(candidates, "id")
+    met = bands.join(open_bands.select("one", "n"), "one")
+    placed = met.where(F.col("n") <= CROWDED).drop("n").join(candidates, "id")
     a, b = (placed.select("one", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "first", "second", "shingles")]) for side in "ab")
     meet = (F.col("root_a") < F.col("root_b")) & F.arrays_overlap("second_a", "second_b")
-    once = F.array_min(F.array_intersect("first_a", "first_b")) == a["one"]
-    return a.join(b, (a["one"] == b["one"]) & meet & once & _similar("shingles_a", "shingles_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    links = a.join(b, (a["one"] == b["one"]) & meet & _similar("shingles_a", "shingles_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    crowd = met.where(F.col("n") > CROWDED).select("id", "root").distinct().join(candidates.select("id", "shingles"), "id")
+    return links.unionByName(_links_by_rare_shingles(crowd)).distinct()
+
+
+def _links_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Links between sets of different groups, found under the rarest shingles of each.
+
+    With all shingles in one order, two similar sets share one of the first that
+    make up more than the part in which they may differ.  The rarest come first,
+    so text that many documents share brings none of them together.
+    """
+    shingles = sets.select("id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    ranked = shingles.join(holders, "shingle").withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle")))
+    leading = ranked.where((F.col("place") <= F.floor(F.col("size") * (100 - SIMILARITY) / 100) + 1) & (F.col("low") < F.col("high")))
+    a, b = (leading.select("shingle", F.col("id").alias(side), F.col("root").alias(f"root_{side}"), F.col("size").alias(f"size_{side}")) for side in "ab")
+    could = 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
+    pairs = a.join(b, "shingle").where((F.col("root_a") < F.col("root_b")) & could).select("a", "b").distinct()
+    whole = [sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
+    return pairs.join(whole[0], "a").join(whole[1], "b").where(_similar("set_a", "set_b")).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

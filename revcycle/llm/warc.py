@@ -220,7 +220,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("archive_bytes") - 1, F.lit(0)), step.cast("long")))
     ranges = archives.select("archive", "archive_bytes", step.alias("step"), starts.alias("start"))
     ranges = ranges.select("archive", "start", F.least("archive_bytes", F.col("start") + F.col("step")).alias("end"))
-    return ranges.repartition("archive", "start").mapInArrow(read, RECORDS)
+    # A range is a tiny row, so Spark would put all of them into one task unless told how many there are.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORDS)
 
 
 def byte_gaps(records: DataFrame, archives: DataFrame) -> DataFrame:

@@ -112,6 +112,13 @@ def test_fingerprints(spark):
     assert near[0] == near[3] == 1 and 0.3 < near[1] < 0.95 and near[2] < 0.1 and near[4] == 0 and near[6] > 0.95
 
 
+def test_opposite_texts_of_a_regular_pattern_have_nothing_in_common(spark):
+    thue_morse = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    pair = spark.createDataFrame([(thue_morse, thue_morse.translate({97: 98, 98: 97}))], "a string, b string")
+    row = pair.select(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"), fingerprints.common_prefix("a", "b")).first()
+    assert row[0][:16] != row[1][:16] and row[2] == 0
+
+
 def test_archives_round_trip_and_survive_damage(spark):
     rows = [(i, None if i == 3 else f"http://x/\r\n{i}", None if i == 4 else "same page " * 20 if i % 3 == 0 else f"<p>é {i}</p>" * (i + 1)) for i in range(60)]
     pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string"), new_workspace(spark, "test-warc")
