@@ -22,8 +22,8 @@ from revcycle.llm.words import PUNCTUATION, slices, split_words
 
 #: Words in a window; a shorter item is one window.
 WINDOW = 13
-#: Benchmark text sent to the executors at once; a larger benchmark is searched in several passes.
-PHRASE_BYTES = 16 << 20
+#: Benchmark text searched in one pass over the corpus.  About three times as much is sent to each task.
+PHRASE_BYTES = 4 << 20
 
 
 class Phrases:
@@ -31,19 +31,23 @@ class Phrases:
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"].combine_chunks(), PUNCTUATION, lower=True)
-        self.item_ids = items["item_id"].to_numpy(zero_copy_only=False)
+        self.item_ids = items["item_id"].combine_chunks()
         self.vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
+        self.words = symbols.astype(np.int32) + 1
         self.bits = len(self.vocabulary).bit_length()
         item, counts = words.document_of(), words.counts
         self.groups = []
         for length in np.unique(np.minimum(counts[counts > 0], window)):
             at, _ = words.ngrams(int(length))
             at = at[(length == window) | (counts[item[at]] == length)]
-            texts = symbols[at[:, None] + np.arange(length)] + 1
-            texts, window_of = np.unique(texts, axis=0, return_inverse=True)
+            _, example, window_of = np.unique(self.windows(at, length), axis=0, return_index=True, return_inverse=True)
             order = np.argsort(window_of, kind="stable")
-            first = np.searchsorted(window_of[order], np.arange(len(texts) + 1))
-            self.groups.append((texts, first, item[at][order]))
+            first = np.searchsorted(window_of[order], np.arange(len(example) + 1))
+            self.groups.append((int(length), *(a.astype(np.int32) for a in (at[example], first, item[at][order]))))
+
+    def windows(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The symbols of the windows at some words; cut where they are used, as they overlap."""
+        return self.words[starts[:, None] + np.arange(length)].astype(np.int64)
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """1 and up for words of the benchmark, 0 for others."""
@@ -72,13 +76,13 @@ def _occurrences(symbols: np.ndarray, offsets: np.ndarray, phrases: Phrases) ->
     word_at = np.zeros(len(text), np.int64)
     word_at[place] = known
     index = FMIndex(text, phrases.bits)
-    for texts, first, items in phrases.groups:
-        rows, window = _ranges(*index.search(texts))
+    for length, starts, first, items in phrases.groups:
+        rows, window = _ranges(*index.search(phrases.windows(starts, length)))
         words = word_at[index.locate(rows)]
         document = np.searchsorted(offsets, words, "right") - 1
         met = np.unique(np.stack([document, window]), axis=1)
         item, pair = _ranges(first[met[1]], first[met[1] + 1])
-        yield words, texts.shape[1], met[0][pair], items[item]
+        yield words, length, met[0][pair], items[item]
 
 
 def _searcher(phrases: Phrases, text_column: str, keep: list[str]) -> Callable:
@@ -93,12 +97,12 @@ def _searcher(phrases: Phrases, text_column: str, keep: list[str]) -> Callable:
             for edge, sign in (("start", 1), ("end", -1)):
                 np.add.at(edges, known_spans.flatten().field(edge).to_numpy() + offsets[owner], sign)
             documents = [np.repeat(np.arange(batch.num_rows), known_items.value_lengths().to_numpy())]
-            items = [known_items.flatten().to_numpy(zero_copy_only=False)]
+            items = [known_items.flatten()]
             for starts, length, document, item in _occurrences(symbols, offsets, phrases):
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + length, -1)
                 documents.append(document)
-                items.append(phrases.item_ids[item])
+                items.append(phrases.item_ids.take(pa.array(item)))
             hit = np.cumsum(edges[:-1]) > 0
             first = np.zeros(len(hit) + 1, bool)
             first[offsets] = True
@@ -108,7 +112,7 @@ def _searcher(phrases: Phrases, text_column: str, keep: list[str]) -> Callable:
             spans = pa.StructArray.from_arrays(
                 [pa.array((begins - offsets[owner]).astype(np.int32)), pa.array((ends - offsets[owner]).astype(np.int32))], ["start", "end"]
             )
-            found = pa.table({"document": np.concatenate(documents), "item": pa.array(np.concatenate(items), pa.int64(), from_pandas=True)})
+            found = pa.table({"document": np.concatenate(documents), "item": pa.concat_arrays(items)})
             found = found.group_by(["document", "item"]).aggregate([]).sort_by([("document", "ascending"), ("item", "ascending")])
             rows = np.arange(batch.num_rows + 1)
             added = {
@@ -131,8 +135,9 @@ def find_benchmark_passages(
     A word is hit if any occurrence of a benchmark window covers it; spans are
     disjoint.  ``benchmark`` has ``item_id`` and ``text``.  ``keep`` names the
     columns to return besides (all if not given).  Null texts have no words, an
-    empty benchmark hits nothing, items under one id count as one item, and
-    input columns with the added names are replaced.
+    empty benchmark hits nothing, items under one id count as one item, those
+    without an id as one with a null id, and input columns with the added names
+    are replaced.
     """
     keep = [c for c in keep or documents.columns if c not in ("n_words", "hit_spans", "item_ids")]
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")

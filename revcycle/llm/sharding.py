@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Ranges a shard consists of, about; a shard's size is off by half a range at most.
 RANGES_PER_SHARD = 128
+#: A range holds about so many bytes at most, as one task sorts it.
+RANGE_BYTES = 256 << 20
 #: Sampled rows for each range.
 SAMPLES_PER_RANGE = 8
 #: A border may move by this share of a shard to keep equal texts together.
@@ -66,11 +68,10 @@ def _quantiles(sample: pd.DataFrame, width: float, within_key: bool) -> list[tup
 def find_splitters(rows: DataFrame, shards: int, seed: int) -> tuple[list[tuple[int, int]], pd.DataFrame]:
     """Splitters between ranges, and bytes and rows of every range, both in order.
 
-    The driver sees a sample whose size depends on ``shards`` alone, and one
-    row of sums for each range.
+    The driver sees a few sampled keys and one row of sums for each range.
     """
     total = rows.agg(F.sum("_bytes")).first()[0] or 0
-    width = max(1.0, total / (shards * RANGES_PER_SHARD))
+    width = max(1.0, min(total / (shards * RANGES_PER_SHARD), RANGE_BYTES))
     splitters = sorted(set(_quantiles(_sample(rows, width / SAMPLES_PER_RANGE, seed), width, within_key=False)))
     while True:
         keys, ids = (np.array([s[i] for s in splitters], np.int64) for i in (0, 1))

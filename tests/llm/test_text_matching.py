@@ -69,6 +69,12 @@ def test_repeated_passages_of_documents(spark, data_root):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_an_item_without_id_leaves_large_ids_exact(spark):
+    items = spark.createDataFrame([(2**53 + 1, "a b c"), (None, "a b c"), (None, "c d")], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(spark.createDataFrame([(1, "x A b, c d")], "doc_id long, text string"), items).first()
+    assert found.item_ids == [2**53 + 1, None] and [tuple(s) for s in found.hit_spans] == [(1, 5)]
+
+
 def test_near_duplicates(spark, data_root):
     docs, rows = table(spark, data_root, "sf0.01")
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(docs).collect()} == brute.duplicate_groups(rows)
