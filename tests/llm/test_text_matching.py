@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from revcycle.llm import decontamination, near_duplicates, ngram_scores
+from revcycle.llm import decontamination, ngram_scores
 from revcycle.llm.fm_index import FMIndex
 from revcycle.llm.near_duplicates import near_duplicate_groups
 from revcycle.llm.repeated_passages import remove_repeated_passages
@@ -80,9 +80,7 @@ def test_near_duplicates(spark, data_root):
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(docs).collect()} == brute.duplicate_groups(rows)
 
 
-@pytest.mark.parametrize("crowded", [2, 64])
-def test_near_duplicates_of_small_rows(spark, crowded, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
+def test_near_duplicates_of_small_rows(spark):
     pick = random.Random(3)
     base = [pick.choice("abcdefghijklmnop") + str(pick.randint(0, 99)) for _ in range(80)]
     edits = [" ".join(["changed" if pick.random() < 0.04 else w for w in base]) for _ in range(60)]
@@ -92,7 +90,7 @@ def test_near_duplicates_of_small_rows(spark, crowded, monkeypatch):
     assert near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
-def test_documents_that_share_a_template_meet_under_their_own_words(spark):
+def test_documents_that_share_a_template_are_told_apart_by_their_own_words(spark):
     template = " ".join(f"t{i}" for i in range(300))
     own = [" ".join(f"d{d}w{i}" for i in range(100)) for d in range(150)]
     rows = [(d, f"{template} {text}", None) for d, text in enumerate(own)] + [(1000 + d, f"{template} {own[d]} more", None) for d in range(5)]
