@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import reduce
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.models import cash_forecast, identity, propensity
-from revcycle.plans import analytics, care, checks, deidentified, gold, ingest, ingest_runs, payments, profile, reach, registry, replay, reports, silver, trends
+from revcycle.plans import analytics, archives, care, checks, deidentified, gold, ingest, ingest_runs, payments, profile, reach, registry, replay, reports, silver, trends
 from revcycle.plans.refresh import end_to_end_refresh_run, incremental_refresh_run, silver_gold_refresh_run
 from revcycle.plans.star import DEFAULT_AS_OF, DEFAULT_RUN_TS, PublishedStar, RawStar, Star
 from revcycle.session import new_workspace
@@ -252,6 +253,13 @@ def incremental_silver_gold_refresh(
     return incremental_refresh_run(spark, data_dir, new_workspace(spark, "incremental"), cutoff, run_ts1, run_ts2, DEFAULT_AS_OF)
 
 
+def rebuild_from_archives(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2026, 4, 1), date(2026, 5, 1), date(2026, 6, 1)), root: str | None = None
+) -> DataFrame:
+    """Load in parts, archiving each bronze load; rebuild all tables from the archives and compare them with the live ones."""
+    return archives.rebuild_from_archives_run(spark, data_dir, root or new_workspace(spark, "archives"), cuts, DEFAULT_RUN_TS, DEFAULT_AS_OF)
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end_refresh_run(spark, data_dir, new_workspace(spark, "end_to_end"), DEFAULT_RUN_TS, DEFAULT_AS_OF)
 

@@ -52,8 +52,3 @@ def latest_per_key(
     )
     index = {c: i for i, c in enumerate(ranked_cols)}
     return best.selectExpr(*[f"_best._c{index[c]} AS `{c}`" for c in columns])
-
-
-def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in some key column, one per distinct content."""
-    return df.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).dropDuplicates()

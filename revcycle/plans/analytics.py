@@ -326,8 +326,12 @@ ROBUST_CUTOFF = 3.5
 
 
 def billed_amount_outliers(fact: DataFrame, cutoff: float = ROBUST_CUTOFF) -> DataFrame:
-    """Lines whose amount is far from its procedure code's median, by the robust (MAD) z-score."""
-    lines = fact.where(F.col("Amount").isNotNull()).select("TransactionID", "ProcedureCode", "Amount")
+    """Lines whose amount is far from its procedure code's median, by the robust (MAD) z-score.
+
+    Lines without a code are held against each other.
+    """
+    code = F.coalesce("ProcedureCode", F.lit("")).alias("ProcedureCode")
+    lines = fact.where(F.col("Amount").isNotNull()).select("TransactionID", code, "Amount")
     med = _exact_median(lines, "ProcedureCode", "Amount", "median_amount")
     with_med = lines.join(med, "ProcedureCode", "inner")
     dev = with_med.select("ProcedureCode", F.abs(F.col("Amount") - F.col("median_amount")).alias("dev"))
@@ -336,7 +340,7 @@ def billed_amount_outliers(fact: DataFrame, cutoff: float = ROBUST_CUTOFF) -> Da
         "robust_z", (F.col("Amount") - F.col("median_amount")) / (F.lit(ROBUST_SCALE) * F.col("mad"))
     )
     return scored.where(F.abs(F.col("robust_z")) > cutoff).select(
-        "TransactionID", "ProcedureCode", "Amount", "median_amount", "robust_z"
+        "TransactionID", F.nullif("ProcedureCode", F.lit("")).alias("ProcedureCode"), "Amount", "median_amount", "robust_z"
     )
 
 

@@ -100,6 +100,21 @@ MODIFIED_COLUMNS = {
     "claims_landing": "ModifiedDate",
 }
 
+
+def modified_between(rows: DataFrame, name: str, first: date | None, end: date | None) -> DataFrame:
+    """Rows of raw table ``name`` modified from ``first`` to before ``end``.
+
+    Rows without a date belong to the time before any ``first``; tables without
+    such a column are returned whole.
+    """
+    if name not in MODIFIED_COLUMNS:
+        return rows
+    modified = parse_iso_date(F.col(MODIFIED_COLUMNS[name]).cast("string"))
+    if end is not None:
+        rows = rows.where(F.coalesce(modified < F.lit(end), F.lit(True)))
+    return rows if first is None else rows.where(modified >= F.lit(first))
+
+
 GROWTH_SCHEMA = "table_name string, rows_before long, rows_after long, current_rows long"
 
 
@@ -114,12 +129,7 @@ def incremental_refresh_run(
 
     def refresh(late: bool, run_ts: datetime) -> dict[str, DataFrame]:
         def read(name: str) -> DataFrame:
-            rows = read_table(spark, data_dir, name)
-            if name not in MODIFIED_COLUMNS:
-                return rows
-            modified = parse_iso_date(F.col(MODIFIED_COLUMNS[name]).cast("string"))
-            is_late = F.coalesce(modified >= F.lit(cutoff), F.lit(False))
-            return rows.where(is_late if late else ~is_late)
+            return modified_between(read_table(spark, data_dir, name), name, *((cutoff, None) if late else (None, cutoff)))
 
         done = silver_gold_refresh_star(RawStar(spark, data_dir, run_ts, as_of, read), root).collect()
         layers = {name: "silver" if name in SILVER_JOBS else "gold" for name, _ in done}

@@ -39,7 +39,7 @@ med AS (
     FROM pos GROUP BY ProcedureCode
 ),
 dev AS (
-    SELECT l.ProcedureCode, abs(l.Amount - m.median_amount) AS d FROM lines l JOIN med m ON l.ProcedureCode = m.ProcedureCode
+    SELECT l.ProcedureCode, abs(l.Amount - m.median_amount) AS d FROM lines l JOIN med m ON l.ProcedureCode IS NOT DISTINCT FROM m.ProcedureCode
 ),
 dpos AS (
     SELECT ProcedureCode, d, row_number() OVER (PARTITION BY ProcedureCode ORDER BY d) AS rn,
@@ -52,7 +52,7 @@ mad AS (
 ),
 scored AS (
     SELECT l.TransactionID, l.ProcedureCode, l.Amount, m.median_amount, (l.Amount - m.median_amount) / (1.4826 * a.mad) AS robust_z
-    FROM lines l JOIN med m ON l.ProcedureCode = m.ProcedureCode JOIN mad a ON l.ProcedureCode = a.ProcedureCode
+    FROM lines l JOIN med m ON l.ProcedureCode IS NOT DISTINCT FROM m.ProcedureCode JOIN mad a ON l.ProcedureCode IS NOT DISTINCT FROM a.ProcedureCode
     WHERE a.mad > 0
 )
 SELECT TransactionID, ProcedureCode, Amount, median_amount, robust_z FROM scored WHERE abs(robust_z) > 3.5

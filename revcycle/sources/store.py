@@ -75,10 +75,6 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version}"
 
 
-def table_exists(spark: SparkSession, root: str) -> bool:
-    return current_version(spark, root) is not None
-
-
 def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The latest committed version of a table, or None (or an empty ``schema`` table)."""
     version = current_version(spark, root)
@@ -112,13 +108,6 @@ def publish_counted(df: DataFrame, root: str, version: str) -> tuple[DataFrame,
     return written, seen.get["rows"]
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> DataFrame:
-    """Plain Parquet write (``overwrite`` or ``append``), returned read back."""
-    out = df.coalesce(files) if files else df
-    out.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def archive_path(root: str, table: str, run_ts: datetime) -> str:
     """``<root>/archive/<yyyy>/<M>/<d>/<table>/<run>``: UTC date parts without padding."""
     ts = run_ts.astimezone(timezone.utc) if run_ts.tzinfo else run_ts.replace(tzinfo=timezone.utc)
@@ -151,11 +140,3 @@ def archive_snapshot(spark: SparkSession, table_root: str, archive_root: str, ta
     if earlier is None:
         return None
     return archive_table(spark, version_path(table_root, earlier), archive_root, table, run_ts)
-
-
-def table_reset(spark: SparkSession, root: str, schema: T.StructType, run_ts: datetime) -> DataFrame:
-    """Make an empty table with the declared schema the current version.
-
-    Earlier versions stay on disk but are no longer read.
-    """
-    return publish(spark.createDataFrame([], schema), root, version_name(run_ts))

@@ -51,10 +51,3 @@ def json_records_scan(spark: SparkSession, paths: str | Sequence[str], schema: T
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths if isinstance(paths, str) else list(paths))
-
-
-def view_scan(spark: SparkSession, df: DataFrame | None, name: str) -> DataFrame:
-    """Expose ``df`` to SQL as temp view ``name`` (when given) and read the view back."""
-    if df is not None:
-        df.createOrReplaceTempView(name)
-    return spark.table(name)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 
 import pytest
 
+from revcycle import jobs
 from revcycle.plans import refresh
+from revcycle.plans.archives import difference
 from revcycle.session import new_workspace
 from revcycle.sources import store
 
@@ -53,3 +56,16 @@ def test_backfill_with_an_earlier_run_becomes_current(spark):
     for run in (SECOND, FIRST):
         store.publish(spark.createDataFrame([(run.day,)], "day int"), root, store.version_name(run))
     assert store.read_current(spark, root).first().day == FIRST.day
+
+
+def test_archives_rebuild_every_table(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    found = {r.table_name: r for r in jobs.rebuild_from_archives(spark, data_dir, [date(2026, 5, 1)], str(tmp_path)).collect()}
+    assert len(found) == 16 and all(r.differing_rows == 0 and r.live_rows == r.rebuilt_rows > 0 for r in found.values())
+    whole = jobs.fact_transactions(spark, data_dir)
+    assert found["fact_transactions"].live_rows == whole.count()
+
+
+def test_difference_counts_repeats(spark):
+    a, b = (spark.createDataFrame(rows, "x int, y string") for rows in ([(1, None), (1, None), (2, "a")], [(1, None), (3, "a"), (3, "a")]))
+    assert difference(a, b) == (3, 3, 4) and difference(a, a.limit(0)) == (3, 0, 3) and difference(a, a) == (3, 3, 0)
