@@ -351,13 +351,13 @@ def change_detection_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return checks.change_detection_comparison(read_table(spark, data_dir, "emr_transactions"))
 
 
-def gold_key_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+def gold_key_integrity_check(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
     return checks.gold_key_integrity_check(s.fact, s.dim_patient, s.dim_provider, s.dim_department)
 
 
-def orphan_references_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+def orphan_references_check(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir)
     return checks.orphan_references_check(
         s.fact, s.silver_encounters, s.dim_patient, s.dim_provider, s.dim_department, s.dim_cpt_code, s.dim_icd, s.silver_claims
     )
