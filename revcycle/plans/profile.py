@@ -14,6 +14,10 @@ def _as_text(field: T.StructField) -> Column:
     column = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
         return F.when(column.isNotNull(), F.to_json(F.struct(column.alias("v")), {"ignoreNullFields": "false"}))
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(column).cast("string")  # a local time can stand for two instants
+    if isinstance(field.dataType, T.DoubleType):
+        column = column + F.lit(0.0)  # makes -0.0 equal 0.0
     return column.cast("string")
 
 

@@ -174,3 +174,13 @@ def test_profile_counts_values_exactly(spark):
         ("things", "s", 6, 3, 0, 2, 2, None),
         ("none", "t", 0, 0, 0, 0, 0, None),
     ])
+
+
+def test_profile_of_zeros_and_of_instants_that_share_a_local_time(spark):
+    rows = spark.sql("SELECT explode(array(0.0D, -0.0D)) AS x").selectExpr("x", "timestamp_seconds(1761438600 + 3600 * monotonically_increasing_id()) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert {r.column_name: r.distinct_count for r in profile.column_profile({"x": rows}).collect()} == {"x": 1, "t": 2}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from revcycle import jobs
 from revcycle.models.identity import connected_labels, patient_identity_resolution
 from revcycle.plans.replay import replay_by_merges, replay_history
-from revcycle.plans.silver import HistorySpec
+from revcycle.plans.silver import HistorySpec, merge_history
 from revcycle.session import shared_dir
+from revcycle.sources import store
 from revcycle.sources.tables import read_table
 from revcycle.streaming.jobs import landed_files
 from revcycle.streaming.merge import StreamingHistory
@@ -67,9 +68,26 @@ def test_stream_merge_ignores_late_older_versions_and_replays_idempotently(spark
          (None, date(2026, 1, 1), 0, "n")],
         key=str,
     )
-    before = Counter(tuple(r) for r in history.current(spark).collect())
+    expired = history.whole(spark).where("NOT is_current")
+    assert [(r[0], r[2]) for r in expired.collect()] == [("k1", 2)]
+    before = Counter(tuple(r) for r in history.whole(spark).collect())
     history.run(landed_files(spark, str(folder / "batch*.parquet"), files_per_batch=1), str(tmp_path / "checkpoint"))
-    assert Counter(tuple(r) for r in history.current(spark).collect()) == before
+    assert Counter(tuple(r) for r in history.whole(spark).collect()) == before
+
+
+def test_a_stream_keeps_the_history_of_batch_merges_and_writes_expired_rows_once(spark, tmp_path):
+    rng = random.Random(9)
+    history, merged = StreamingHistory(_spec(), str(tmp_path)), None
+    for batch in range(5):
+        rows = [(f"k{k}", date(2026, 1, 1 + batch), rng.randrange(3), "x") for k in range(12) if rng.random() < 0.7]
+        frame = spark.createDataFrame(rows, ROWS)
+        history.merge_batch(frame, batch)
+        merged = merge_history(_spec(), merged, frame, datetime(2026, 1, 1))
+    stamps = _spec().audit.names[:2]
+    whole = history.whole(spark)
+    assert Counter(map(tuple, whole.drop(*stamps).collect())) == Counter(map(tuple, merged.drop(*stamps).collect()))
+    written = spark.read.parquet(*[store.version_path(str(tmp_path), v) for v in store.committed_versions(spark, str(tmp_path))])
+    assert written.where("NOT is_current").count() == whole.where("NOT is_current").count() > 5
 
 
 def test_streams_read_tables_of_many_part_files(spark, data_root, tmp_path):
