@@ -5,6 +5,9 @@ by hash range; a range adds up the counts of all blocks and sends every block
 the totals of what it listed.  The block then scores its documents.  So the
 count table is partitioned by hash and joined to the documents' n-grams, and an
 n-gram moves once for each block, however often it occurs.
+
+Lists are packed without loss: sorted n-grams as differences, small numbers in
+few bits.
 """
 
 from __future__ import annotations
@@ -24,13 +27,30 @@ BACKOFF = 0.4
 SEEN = 2
 #: Text bytes in a block, about.
 BLOCK_BYTES = 8 << 20
+#: Text bytes whose n-grams fill a hash range, about.
+RANGE_BYTES = 16 << 20
+#: An n-gram's number has this many bits more than it takes to count all n-grams,
+#: so fewer than one in 16 million shares its number with another, in a corpus of any size.
+SPARE_BITS = 24
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0, all their lowest bytes first, so that unused high bytes take no room."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _ngrams(text: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Each document's first word, and place and hash of all n-grams by length."""
+def _ngrams(text: pa.ChunkedArray, order: int, bits: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Each document's first word, and place and number (from 1) of all n-grams by length."""
     words = split_words(text.combine_chunks(), lower=True)
     grams = [words.ngrams(n) for n in range(1, order + 1)]
-    return words.offsets, [(at, mix(hashes + np.uint64(n)) | np.uint64(1)) for n, (at, hashes) in enumerate(grams)]
+    number = lambda hashes: np.maximum(mix(hashes) >> np.uint64(64 - bits), np.uint64(1))
+    return words.offsets, [(at, number(hashes + np.uint64(n))) for n, (at, hashes) in enumerate(grams)]
 
 
 def score_documents(documents: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -46,7 +66,8 @@ def score_documents(documents: DataFrame, order: int = ORDER, backoff: float = B
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    shift = np.uint64(64 - max(1, int(blocks - 1).bit_length()))
+    bits = min(64, (order * size).bit_length() + SPARE_BITS)
+    shift = np.uint64(bits - max(1, (size // RANGE_BYTES).bit_length()))
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     def listed(offsets: np.ndarray, grams: list) -> tuple[np.ndarray, np.ndarray]:
@@ -55,31 +76,35 @@ def score_documents(documents: DataFrame, order: int = ORDER, backoff: float = B
         return np.concatenate([[np.uint64(0)], keys]), np.concatenate([[offsets[-1]], counts])
 
     def request(group: pa.Table) -> pa.Table:
-        keys, counts = listed(*_ngrams(group["text"], order))
+        keys, counts = listed(*_ngrams(group["text"], order, bits))
         part, starts = np.unique(keys >> shift, return_index=True)
         ends = np.append(starts[1:], len(keys))
         return pa.table({
             "part": part.astype(np.int64),
             "block": pa.array([group["block"][0].as_py()] * len(part), pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in zip(starts, ends)], pa.binary()),
+            "n": ends - starts,
+            "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
         })
 
     def add_up(group: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.int32) for c in group["counts"].to_pylist()])
-        _, key = np.unique(np.concatenate(lists), return_inverse=True)
-        totals = np.bincount(key, counts)[key].astype(np.float32)
+        sizes = group["n"].to_pylist()
+        keys = np.concatenate([np.cumsum(_unpack(k, n), dtype=np.uint64) for k, n in zip(group["keys"].to_pylist(), sizes)])
+        counts = np.concatenate([_unpack(c, n) for c, n in zip(group["counts"].to_pylist(), sizes)])
+        _, key = np.unique(keys, return_inverse=True)
+        totals = np.bincount(key, counts)[key]
         return pa.table({
             "part": group["part"],
             "block": group["block"],
-            "totals": pa.array([t.tobytes() for t in np.split(totals, np.cumsum([len(k) for k in lists])[:-1])], pa.binary()),
+            "n": group["n"],
+            "totals": pa.array([_pack(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary()),
         })
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-        offsets, grams = _ngrams(group["text"], order)
+        offsets, grams = _ngrams(group["text"], order, bits)
         keys, _ = listed(offsets, grams)
-        totals = np.concatenate([np.frombuffer(t, np.float32) for t in answers.sort_by("part")["totals"].to_pylist()]).astype(float)
+        answers = answers.sort_by("part")
+        totals = np.concatenate([_unpack(t, n) for t, n in zip(answers["totals"].to_pylist(), answers["n"].to_pylist())]).astype(float)
         n = int(offsets[-1])
         known = []
         for at, hashes in grams:
@@ -94,6 +119,6 @@ def score_documents(documents: DataFrame, order: int = ORDER, backoff: float = B
         sums = np.diff(np.concatenate([[0], np.cumsum(scores)])[offsets])
         return pa.table({"doc_id": group["doc_id"], "n_words": np.diff(offsets), "log_score": sums})
 
-    requests = blocked.groupBy("block").applyInArrow(request, "part long, block long, keys binary, counts binary")
-    answers = requests.groupBy("part").applyInArrow(add_up, "part long, block long, totals binary")
+    requests = blocked.groupBy("block").applyInArrow(request, "part long, block long, n long, keys binary, counts binary")
+    answers = requests.groupBy("part").applyInArrow(add_up, "part long, block long, n long, totals binary")
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log_score double")
