@@ -41,9 +41,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return mix.groupBy("doc_id").agg(
-        *[F.first(c).alias(c) for c in ("size", "source_size", "target")], F.sum("words").alias("taken")
-    )
+    return mix.where("round = 0").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:

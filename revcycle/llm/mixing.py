@@ -81,19 +81,22 @@ def mix_sources(
     """One row for each time the mix takes a document, in whole or in part.
 
     Adds ``size`` (words), ``source_size``, ``target``, ``words`` (taken this
-    time), ``output`` and ``place`` (sort by it within an output).  Only the
+    time), ``taken`` (words taken in all rounds), ``round`` (from 0; every
+    document has that one), ``output`` and ``place`` (sort by it within an
+    output).  Only the
     last document that a source gives is cut short, so a source gives its
     target to the word.  Documents that the mix leaves out have 0 words and a
     null output.  Null texts have no words, null sources form one source, and
-    rows with equal ids are separate documents.  Reruns give the same mix.
+    rows without an id or with equal ids are separate documents.  Reruns give the
+    same mix: documents are ordered by their id and text.
     Input columns with the added names are replaced.
     """
     spark = documents.sparkSession
-    added = ("size", "source_size", "target", "words", "output", "place")
+    added = ("size", "source_size", "target", "words", "taken", "round", "output", "place")
     sized = (
         documents.drop(*added)
         .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-        .withColumn("_order", F.xxhash64(F.lit(seed), id_column))
+        .withColumn("_order", F.xxhash64(F.lit(seed), id_column, "text"))
         .withColumn("_part", F.pmod(F.shiftrightunsigned("_order", 20), F.lit(PARTS)))
     )
     parts = sized.groupBy("source", "_part").agg(F.sum("size").alias("_part_size"))
@@ -126,7 +129,9 @@ def mix_sources(
         .withColumn("_start", F.col("_start") + F.col("_base"))
         .withColumn("_rounds", F.transform(F.sequence(F.lit(0), F.lit(limit - 1)), lambda r: F.col("_start") + r * F.col("source_size")))
         .withColumn("_rounds", F.filter("_rounds", lambda start: (start < F.col("_take")) & (F.col("size") > 0)))
-        .withColumn("_start", F.explode_outer("_rounds"))
+        .withColumn("taken", F.aggregate("_rounds", F.lit(0).cast("long"), lambda sum, start: sum + F.least("size", F.col("_take") - start)))
+        .select("*", F.posexplode_outer("_rounds").alias("round", "_from_word"))
+        .withColumns({"_start": F.col("_from_word"), "round": F.coalesce("round", F.lit(0))})
         .withColumn("words", F.when(F.col("_start").isNull(), 0).otherwise(F.least("size", F.col("_take") - F.col("_start"))))
         .join(dealt, F.col("source").eqNullSafe(F.col("_from")) & (F.floor(F.col("_start") / block) == F.col("_at")), "left")
         .withColumn("place", F.xxhash64(F.lit(seed), "_start", id_column))

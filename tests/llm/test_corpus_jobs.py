@@ -58,6 +58,16 @@ def test_mix_meets_targets_to_the_word(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_tells_documents_without_or_with_equal_ids_apart(spark):
+    rows = [(None if i % 3 == 0 else 7, "ab"[i % 2], "w " * (i % 23)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix, again = (mixing.mix_sources(d).select("doc_id", "source", "size", "words", "taken", "round", "output").toPandas() for d in (docs, docs.repartition(5)))
+    first = mix[mix["round"] == 0]
+    assert len(first) == len(rows) and sorted(first["size"]) == sorted(i % 23 for i in range(600))
+    assert first["taken"].sum() == mix["words"].sum()
+    assert sorted(map(str, mix.values.tolist())) == sorted(map(str, again.values.tolist()))
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Chat turns made up for this test.
     chats = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hi", "no"], 6: [None], 7: ["x"] * 600}
