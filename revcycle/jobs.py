@@ -532,6 +532,15 @@ def registry_record_at_service(spark: SparkSession, data_dir: str, star: Star |
     return registry.registry_record_at_service(s.fact, s.dim_provider, read_table(spark, data_dir, "registry_extracts"))
 
 
+def return_visits(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return care.return_visits(_star(spark, data_dir, as_of=as_of).silver_encounters, as_of)
+
+
+def collection_change_drivers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, star: Star | None = None) -> DataFrame:
+    s = star or _star(spark, data_dir, as_of=as_of)
+    return trends.collection_change_drivers(s.fact, s.dim_department, as_of)
+
+
 def provider_name_match(spark: SparkSession, data_dir: str, star: Star | None = None) -> DataFrame:
     s = star or _star(spark, data_dir)
     return registry.provider_name_match(s.dim_provider, s.dim_npi)

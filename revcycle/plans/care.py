@@ -1,11 +1,12 @@
-"""What belongs together in a patient's care: episodes of visits, and procedures billed together."""
+"""What belongs together in a patient's care: episodes of visits, returns, and procedures billed together."""
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import ROUND_CEILING, Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle.functions import money
@@ -92,3 +93,30 @@ def missing_codes(encounters: DataFrame, bundles: DataFrame, min_confidence: flo
     rarest = expected.join(frequency, "code").groupBy("other_codes", "expected_code").agg(F.min_by("code", F.struct("n", "code")).alias("code"))
     lacks = ~F.array_contains("codes", F.col("expected_code")) & (F.size(F.array_except(F.split("other_codes", ","), "codes")) == 0)
     return held.join(rarest, "code").where(lacks).select("datasource", "EncounterID", "expected_code", "other_codes")
+
+
+# --- return visits ------------------------------------------------------------------------
+
+RETURN_DAYS = 30
+
+
+def return_visits(silver_encounters: DataFrame, as_of: date, return_days: int = RETURN_DAYS) -> DataFrame:
+    """How often patients are back within ``return_days`` of a visit, by hospital, department and visit type.
+
+    A visit to any department of the hospital on a later day counts.  Visits too
+    recent to be followed that long are left out, as are those without a date.
+    Visits are counted by patient, day, department and type first, so a
+    patient's window holds no more rows than days and places of care.
+    """
+    places = ["DepartmentID", "EncounterType"]
+    visits = current_clean_rows(silver_encounters).where(F.col("EncounterDate") <= F.lit(as_of))
+    visits = visits.withColumn("day", F.unix_date("EncounterDate")).groupBy("datasource", "PatientID", "day", *places).agg(F.count("*").alias("visits"))
+    soon_after = Window.partitionBy("datasource", "PatientID").orderBy("day").rangeBetween(1, return_days)
+    followed = visits.withColumn("wait", F.min("day").over(soon_after) - F.col("day")).where(F.col("day") + return_days <= F.unix_date(F.lit(as_of)))
+    returned = F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("visits"))), F.lit(0))
+    return followed.groupBy("datasource", *places).agg(
+        F.sum("visits").alias("visit_count"),
+        returned.alias("returned_count"),
+        (returned / F.sum("visits")).alias("return_rate"),
+        (F.sum(F.col("wait") * F.col("visits")) / F.nullif(returned, F.lit(0))).alias("avg_days_to_return"),
+    )

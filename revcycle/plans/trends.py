@@ -41,10 +41,10 @@ def payor_mix_trend(silver_transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_department_name(groups: DataFrame, dim_department: DataFrame, id_column: str) -> DataFrame:
+def _with_department_name(groups: DataFrame, dim_department: DataFrame, key: Column) -> DataFrame:
     """Add ``department_name``: the smallest name under the group's department key."""
     names = dim_department.groupBy(F.col("Dept_Id").alias("_dept")).agg(F.min("Name").alias("department_name"))
-    return groups.join(names, source_scoped_key(id_column) == F.col("_dept"), "left")
+    return groups.join(names, key == F.col("_dept"), "left")
 
 
 def denial_reasons_by_department(silver_claims: DataFrame, fact: DataFrame, dim_department: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def denial_reasons_by_department(silver_claims: DataFrame, fact: DataFrame, dim_
         )
     )
     lost = F.col("denied_count") + F.col("rejected_count")
-    return _with_department_name(groups, dim_department, "DeptID").select(
+    return _with_department_name(groups, dim_department, source_scoped_key("DeptID")).select(
         "datasource", "DeptID", "department_name", "ProcedureCode", "claim_count", "denied_count", "rejected_count",
         ratio_half_up(lost * 100, F.col("claim_count"), 2).alias("denial_rate"),
     )
@@ -99,7 +99,7 @@ def encounter_to_claim_lag(silver_encounters: DataFrame, silver_claims: DataFram
             F.max("lag").alias("max_lag_days"),
         )
     )
-    return _with_department_name(groups, dim_department, "DepartmentID").select(
+    return _with_department_name(groups, dim_department, source_scoped_key("DepartmentID")).select(
         "datasource", "DepartmentID", "department_name", "encounter_count", "submitted_count",
         ratio_half_up(F.col("_days"), F.col("_lags"), 1).alias("avg_lag_days"), "median_lag_days", "max_lag_days",
     )
@@ -181,3 +181,54 @@ def provider_registry_drift(extracts: DataFrame) -> DataFrame:
         .select(F.col("number").alias("npi_id"), "previous_extract", "extract_date", *[c.alias(n) for n, c in changed.items()])
         .where(" OR ".join(changed))
     )
+
+
+# --- why collections changed -----------------------------------------------------------
+
+SETTLE_DAYS = 90
+
+
+def collection_change_drivers(fact: DataFrame, dim_department: DataFrame, as_of: date, months: int = 12, settle_days: int = SETTLE_DAYS) -> DataFrame:
+    """Why each department collected more or less than in the period before, by visit type.
+
+    Compares the lines of the last ``months`` months with those of as many
+    months before.  Both count only what was paid within ``settle_days`` of the
+    service, and the later period ends that long before ``as_of``, so that young
+    lines don't look like bad payers.  The change is the sum of four effects:
+
+    * volume: the hospital bills more lines in all,
+    * mix: this group's share of the lines changed (all of it for a new group),
+    * price: a line bills more than before,
+    * rate: more of what is billed gets paid.
+    """
+    end = F.date_sub(F.lit(as_of), settle_days)
+    recent = F.col("ServiceDate") > F.add_months(end, -months)
+    lines = fact.where((F.col("ServiceDate") > F.add_months(end, -2 * months)) & (F.col("ServiceDate") <= end))
+    in_time = days_between("ServiceDate", "PaidDate") <= settle_days
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount).cast("double"), F.lit(0.0))
+
+    groups = lines.groupBy("datasource", "FK_DeptID", "VisitType").agg(*[
+        value.alias(f"{name}_{period}")
+        for period, within in (("before", ~recent), ("after", recent))
+        for name, value in (
+            ("lines", F.count_if(within)),
+            ("billed", total(F.when(within, money("Amount")))),
+            ("collected", total(F.when(within & in_time, money("PaidAmount")))),
+        )
+    ])
+    hospital = Window.partitionBy("datasource")
+    before, after = F.col("collected_before"), F.col("collected_after")
+    growth = F.sum("lines_after").over(hospital) / F.nullif(F.sum("lines_before").over(hospital), F.lit(0)) - 1
+    # What the later lines would have brought at the earlier yield of a line, and of a billed dollar.
+    by_line = F.coalesce(F.col("lines_after") * before / F.nullif("lines_before", F.lit(0)), after)
+    by_dollar = F.coalesce(F.col("billed_after") * before / F.nullif("billed_before", F.lit(0.0)), F.col("by_line"))
+    effects = groups.withColumn("volume_effect", F.coalesce(growth * before, F.lit(0.0))).withColumn("by_line", by_line).withColumn("by_dollar", by_dollar)
+    effects = effects.select(
+        "datasource", "FK_DeptID", "VisitType", "lines_before", "lines_after", "collected_before", "collected_after", "volume_effect",
+        (F.col("by_line") - before - F.col("volume_effect")).alias("mix_effect"),
+        (F.col("by_dollar") - F.col("by_line")).alias("price_effect"),
+        (after - F.col("by_dollar")).alias("rate_effect"),
+    )
+    return _with_department_name(effects, dim_department, F.col("FK_DeptID")).drop("_dept")
