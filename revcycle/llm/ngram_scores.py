@@ -102,14 +102,14 @@ def score_documents(documents: DataFrame, order: int = ORDER, backoff: float = B
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         offsets, grams = _ngrams(group["text"], order, bits)
-        keys, _ = listed(offsets, grams)
+        _, place = np.unique(np.concatenate([h for _, h in grams]), return_inverse=True)
         answers = answers.sort_by("part")
         totals = np.concatenate([_unpack(t, n) for t, n in zip(answers["totals"].to_pylist(), answers["n"].to_pylist())]).astype(float)
         n = int(offsets[-1])
         known = []
-        for at, hashes in grams:
+        for (at, _), found in zip(grams, np.split(totals[1:][place], np.cumsum([len(at) for at, _ in grams])[:-1])):
             counts = np.zeros(n)
-            counts[at] = totals[np.searchsorted(keys, hashes)]
+            counts[at] = found
             known.append(counts)
         scores = np.log(np.maximum(known[0], 1) / max(totals[0], 1)) + (order - 1) * np.log(backoff)
         for length in range(2, order + 1):
