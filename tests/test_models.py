@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from revcycle import jobs
 from revcycle.models.cash_forecast import learned_cash_flow_forecast
-from revcycle.models.propensity import claim_denial_model
+from revcycle.models.propensity import claim_denial_model, classifier
 from revcycle.plans.analytics import current_claims
 from revcycle.plans.star import RawStar
+from revcycle.sources.store import publish_counted
 
 
 def test_payment_propensity_ranks_and_is_calibrated_on_held_out_lines(spark, data_root):
@@ -26,6 +27,14 @@ def test_payment_propensity_ranks_and_is_calibrated_on_held_out_lines(spark, dat
     assert abs(observed - predicted) < 0.05
 
 
+def test_models_fit_in_a_session_that_published_counted_tables(spark, tmp_path):
+    session = spark.newSession()
+    lines = session.createDataFrame([(kind, float(i % 7), float(i % 2)) for i in range(20) for kind in "ab"], "kind string, size double, label double")
+    written, count = publish_counted(lines, str(tmp_path / "lines"), "1")
+    assert count == 40
+    assert classifier(["kind"], ["size"], "label").fit(written).transform(written).select("prediction").distinct().count() > 0
+
+
 def test_denial_classifier_held_out_rate_is_close(spark, data_root):
     star = RawStar(spark, os.path.join(data_root, "sf0.01"))
     _, held_out = claim_denial_model(current_claims(star.silver_claims), star.as_of)
