@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.session import new_workspace
+
 # High-cardinality codes (payor, procedure) overfit a linear model and are left out.
 LINE_CATEGORIES = ["VisitType", "AmountType", "LineOfBusiness", "datasource", "FK_DeptID"]
 
@@ -36,6 +38,17 @@ def classifier(categorical: Sequence[str], numeric: Sequence[str], label: str, r
     return Pipeline(stages=stages)
 
 
+def fit_stored(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` and return the model as stored, without its training summary.
+
+    The summary refers to the session, which tasks can't receive once an
+    ``Observation`` was used in it.
+    """
+    path = f"{new_workspace(train.sparkSession, 'model')}/pipeline"
+    pipeline.fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def billed_lines(silver_transactions: DataFrame) -> DataFrame:
     """The fact's lines (current, clean) with the payor and line of business kept for features."""
     from revcycle.functions.keys import scoped_key_sql
@@ -64,7 +77,7 @@ def payment_propensity(fact: DataFrame, as_of: date, horizon_days: int = 90) ->
     eval_end = as_of - timedelta(days=90)
     train = lines.where(F.col("ServiceDate") <= F.lit(train_end))
     evaluate = lines.where((F.col("ServiceDate") > F.lit(train_end)) & (F.col("ServiceDate") <= F.lit(eval_end)))
-    model = classifier(LINE_CATEGORIES, ["_log_amount"], "_label").fit(train)
+    model = fit_stored(classifier(LINE_CATEGORIES, ["_log_amount"], "_label"), train)
     scored = model.transform(evaluate)
     return scored.select(
         "TransactionID",
@@ -104,7 +117,7 @@ def claim_denial_model(current_claims: DataFrame, as_of: date, holdout_days: int
     )
     cut = as_of - timedelta(days=holdout_days)
     dated = F.coalesce(F.col("ClaimDate"), F.col("ServiceDate"))
-    model = classifier(CLAIM_CATEGORIES, ["_log_amount"], "_label").fit(final.where(dated <= F.lit(cut)))
+    model = fit_stored(classifier(CLAIM_CATEGORIES, ["_log_amount"], "_label"), final.where(dated <= F.lit(cut)))
     holdout = model.transform(final.where(dated > F.lit(cut)))
     return model, holdout
 

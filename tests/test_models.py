@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from revcycle import jobs
 from revcycle.models.cash_forecast import learned_cash_flow_forecast
-from revcycle.models.propensity import claim_denial_model, classifier
+from revcycle.models.propensity import claim_denial_model, claim_denial_scores, classifier
 from revcycle.plans.analytics import current_claims
 from revcycle.plans.star import RawStar
 from revcycle.sources.store import publish_counted
@@ -44,6 +45,17 @@ def test_denial_classifier_held_out_rate_is_close(spark, data_root):
     assert abs(observed - predicted) < 0.1
 
 
+def test_denial_scores_in_a_session_that_observed_a_query(spark):
+    session, seen = spark.newSession(), Observation()
+    session.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    days = {"denied": date(2025, 1, 1), "paid": date(2025, 1, 2), "pending": date(2026, 6, 1)}
+    claims = [(f"{status}{i}", "P", status, "HMO", "hos-a", str(100 + i), day) for status, day in days.items() for i in range(5)]
+    columns = "ClaimID string, PayorID string, ClaimStatus string, PayorType string, datasource string, ClaimAmount string, ClaimDate date"
+    current = session.createDataFrame(claims, columns).withColumn("ServiceDate", F.col("ClaimDate"))
+    assert {r.ClaimID for r in claim_denial_scores(current, date(2026, 6, 30)).collect()} == {f"pending{i}" for i in range(5)}
+
+
 def test_denial_scores_cover_every_pending_claim(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     star = RawStar(spark, data_dir)
