@@ -126,15 +126,14 @@ def payment_allocation(fact: DataFrame, matched_at_once: int = MATCHED_AT_ONCE)
     """
     entries = _entries(fact)
     side = ["patient_key", "is_debt"]
-    days = entries.groupBy(*side, "on").agg(F.sum("cents").alias("cents"))
-    earlier = Window.partitionBy(*side).orderBy("on")
-    days = days.select(*side, "on", (F.sum("cents").over(earlier) - F.col("cents")).alias("before"))
-    totals = entries.groupBy("patient_key").agg(F.sum("cents").alias("total"), F.count("*").alias("entries"))
+    days = entries.groupBy(*side, "on").agg(F.sum("cents").alias("cents"), F.count("*").alias("entries"))
+    earlier, patient = Window.partitionBy(*side).orderBy("on"), Window.partitionBy("patient_key")
     # A span holds about matched_at_once entries of average size; each entry is cut at span edges.
-    spans = totals.select("patient_key", F.ceil(F.col("total") / F.ceil(F.col("entries") / matched_at_once)).alias("width"))
+    width = F.ceil(F.sum("cents").over(patient) / F.ceil(F.sum("entries").over(patient) / matched_at_once))
+    days = days.select(*side, "on", (F.sum("cents").over(earlier) - F.col("cents")).alias("before"), width.alias("width"))
     in_day = Window.partitionBy(*side, "on").orderBy("line", "cents")
     placed = entries.withColumn("in_day", F.sum("cents").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    placed = placed.join(days, [*side, "on"]).join(spans, "patient_key").withColumn("end", F.col("before") + F.col("in_day"))
+    placed = placed.join(days, [*side, "on"]).withColumn("end", F.col("before") + F.col("in_day"))
     pieces = placed.select("patient_key", "line", "is_debt", "end", "width", F.expr("explode(sequence((end - cents) div width, (end - 1) div width)) AS span"))
     pieces = pieces.withColumn("end", F.least("end", (F.col("span") + 1) * F.col("width")))
     # Between two neighbouring ends lies one debt and one credit: those that end next.

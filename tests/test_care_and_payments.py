@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 import os
 import random
@@ -95,6 +97,14 @@ def test_every_cent_settles_the_oldest_debt(spark, at_once):
     assert payments.payment_allocation(fact.limit(0)).count() == 0
 
 
+def test_settlement_joins_lines_only_once(spark):
+    columns = "FK_PatientID string, TransactionID string, Amount double, ServiceDate date, PaidAmount double, PaidDate date"
+    fact = spark.createDataFrame([("p", "t", 1.0, date(2026, 1, 1), 1.0, date(2026, 1, 2))], columns)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        payments.payment_allocation(fact).explain("simple")
+    assert plan.getvalue().count("Join") == 1
+
+
 # --- survival and reach ---------------------------------------------------------------------
 
 
