@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcycle.operators.history import AuditColumns, empty_history, scd2_merge, upsert_in_place
+from revcycle.operators.history import AuditColumns, empty_history, mark_keys_in_batch, scd2_merge, upsert_in_place
 from revcycle.operators.quality import current_clean_rows, quarantine_flag
 from revcycle.operators.tree import TreeError, reachable_paths
 from revcycle.operators.versions import latest_per_key
@@ -180,3 +180,11 @@ def test_tree_walk_reports_cycles_and_missing_children(spark):
     dangling = spark.createDataFrame([("r", ["a", "gone"]), ("a", None)], NODES)
     with pytest.raises(TreeError, match="gone"):
         reachable_paths(dangling, "r").collect()
+
+
+def test_merge_leaves_rows_of_other_keys_out_of_the_join(spark):
+    stored = spark.range(20_000).selectExpr("concat('key', id) AS k").union(spark.createDataFrame([(None,)], "k string"))
+    batch = spark.range(0, 30_000, 100).selectExpr("concat('key', id) AS k").union(spark.createDataFrame([(None,)], "k string"))
+    met = {r.k for r in mark_keys_in_batch(stored, batch, "k").where("_met AND k IS NOT NULL").collect()}
+    assert {f"key{i}" for i in range(0, 20_000, 100)} <= met
+    assert len(met) < 220
