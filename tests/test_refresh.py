@@ -44,6 +44,31 @@ def test_fact_equals_that_of_a_single_load(spark, refreshed):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
+def test_later_load_writes_only_changed_rows(spark, refreshed):
+    twice, _, rows = refreshed
+    for name in ("silver/silver_transactions", "silver/silver_claims", "gold/fact_transactions", "gold/dim_patient"):
+        written = spark.read.parquet(store.version_path(f"{twice}/{name}", store.version_name(SECOND))).count()
+        assert 0 < written < rows[name.split("/")[1]].rows_after / 2, name
+
+
+def test_changes_replace_rows_of_earlier_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGES", 2)
+    columns, root, noon = "k string, x int, at timestamp", str(tmp_path), datetime(2026, 6, 30, 12, tzinfo=timezone.utc)
+    changes = f"{columns}, {store.REPLACED} string, {store.STORED} boolean"
+    store.publish(spark.createDataFrame([("a", 1, FIRST), ("b", 1, FIRST), ("c", 1, FIRST), (None, 1, FIRST)], columns), root, "1")
+    second = [("a", 2, SECOND, "a", True), ("d", 2, SECOND, None, True), (None, None, None, "b", False), (None, 1, SECOND, None, True)]
+    assert store.takes_changes(spark, root)
+    store.publish_changes(spark.createDataFrame(second, changes), root, "2", "k")
+    assert store.takes_changes(spark, root)
+    third = spark.createDataFrame([("b", 3, SECOND, None, True), (None, None, None, "a", False)], changes)
+    found = store.publish_changes(third, root, "3", "k", stamps={"at": noon})
+    assert sorted(map(str, (r[:2] for r in found.collect()))) == sorted(map(str, [("b", 3), ("c", 1), ("d", 2), (None, 1), (None, 1)]))
+    assert found.where(found["at"] != noon).count() == 0 and not store.takes_changes(spark, root)
+    assert store.read_version(spark, root, "2").count() == 5
+    archived = store.archive_snapshot(spark, root, root, "things", SECOND)
+    assert archived.columns == found.columns and difference(archived, found) == (5, 5, 0)
+
+
 def test_failed_source_table_stops_the_chain(spark, data_root, monkeypatch):
     load = refresh.config_driven_load_run
     monkeypatch.setattr(refresh, "config_driven_load_run", lambda *a: load(*a).where("tablename <> 'dbo.transactions' OR data_source <> 'hos-a'"))
