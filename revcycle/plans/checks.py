Shuffle only billing lines with several versions in change_detection_comparison

Symptom: change_detection_comparison shuffled every billing line three times, 732 MB written and 904 MB read over 41 MB of Parquet.
Evidence: Its plan dealt all rows out to drop copies, then twice more by key, once for the latest version and once for the one before it, and joined the two. Most keys have one row and never reach the result.
Fix: Keys are counted by hash first and a bitmap of at most 8 MB drops rows of keys that occur once; one window then puts the two latest versions side by side, without a join.
Effect: at 1 GB of input CPU 672 -> 280 s, shuffle 7.55 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 277 MB; at 6 GB of input CPU 2700 -> 733 s, shuffle 45.24 -> 5.20 GB, spill 7.05 -> 0.00 GB, read 2.47 -> 2.69 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 973 -> 646 MB; with hot keys, at 1 GB of input CPU 655 -> 276 s, shuffle 7.58 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 277 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle.functions import money, source_scoped_key
-from revcycle.operators.versions import latest_per_key, version_rank
+from revcycle.operators.versions import latest_per_key, mark_hashed_keys, version_rank
 from revcycle.plans.silver import TRANSACTION_SOURCE_COLUMNS
 
 
@@ -23,16 +23,17 @@ def change_detection_comparison(transactions: DataFrame) -> DataFrame:
     Compares the latest distinct version with the one before it over every
     column except the source insert and modified dates.
     """
-    compared = [c for c in TRANSACTION_SOURCE_COLUMNS if c not in ("InsertDate", "ModifiedDate")]
-    versions = transactions.select(*TRANSACTION_SOURCE_COLUMNS).distinct().withColumn("_key", source_scoped_key("TransactionID"))
-    versions = versions.where(F.col("_key").isNotNull())
-    w = Window.partitionBy("_key").orderBy(version_rank(["ModifiedDate"], TRANSACTION_SOURCE_COLUMNS).desc())
-    ranked = versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
-    new = ranked.where(F.col("_rn") == 1).select("_key", *[F.col(c).alias("n_" + c) for c in compared])
-    old = ranked.where(F.col("_rn") == 2).select(F.col("_key").alias("_okey"), *[F.col(c).alias("o_" + c) for c in compared])
-    pair = new.join(old, F.col("_key") == F.col("_okey"), "inner")
-    as_written: list[Column] = [F.coalesce(F.col("n_" + c) != F.col("o_" + c), F.lit(False)) for c in compared]
-    null_safe: list[Column] = [~F.col("n_" + c).eqNullSafe(F.col("o_" + c)) for c in compared]
+    compared = [i for i, c in enumerate(TRANSACTION_SOURCE_COLUMNS) if c not in ("InsertDate", "ModifiedDate")]
+    keyed = transactions.withColumn("_key", source_scoped_key("TransactionID")).where("_key IS NOT NULL")
+    # A key with a single row has no second version, so its row need not be shuffled.
+    several = keyed.groupBy(F.xxhash64("_key").alias("_hash")).count().where("count > 1")
+    repeated = mark_hashed_keys(keyed, several, "_key").where("_met")
+    versions = repeated.select("_key", version_rank(["ModifiedDate"], TRANSACTION_SOURCE_COLUMNS).alias("_new")).distinct()
+    w = Window.partitionBy("_key").orderBy(F.desc("_new"))
+    latest_two = versions.withColumn("_rn", F.row_number().over(w)).where("_rn <= 2")
+    pair = latest_two.withColumn("_old", F.lead("_new").over(w)).where("_rn = 1 AND _old IS NOT NULL")
+    as_written: list[Column] = [F.coalesce(F.col(f"_new._c{i}") != F.col(f"_old._c{i}"), F.lit(False)) for i in compared]
+    null_safe: list[Column] = [~F.col(f"_new._c{i}").eqNullSafe(F.col(f"_old._c{i}")) for i in compared]
     return pair.select(
         F.col("_key").alias("TransactionID"),
         reduce(lambda a, b: a | b, as_written).alias("changed_as_written"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from revcycle.operators.history import AuditColumns, empty_history, mark_keys_in
 from revcycle.operators.quality import current_clean_rows, quarantine_flag
 from revcycle.operators.tree import TreeError, reachable_paths
 from revcycle.operators.versions import latest_per_key
+from revcycle.plans.checks import change_detection_comparison
+from revcycle.plans.silver import TRANSACTION_SOURCE_COLUMNS
 
 SCHEMA = T.StructType(
     [
@@ -188,3 +192,35 @@ def test_merge_leaves_rows_of_other_keys_out_of_the_join(spark):
     met = {r.k for r in mark_keys_in_batch(stored, batch, "k").where("_met AND k IS NOT NULL").collect()}
     assert {f"key{i}" for i in range(0, 20_000, 100)} <= met
     assert len(met) < 220
+
+
+def _billing_lines(spark, rows):
+    """Rows of (id, source, modified, amount, type) as billing lines whose other columns are NULL."""
+    columns = {"TransactionID": 0, "datasource": 1, "ModifiedDate": 2, "Amount": 3, "AmountType": 4}
+    kinds = {"ModifiedDate": "date", "VisitDate": "date", "ServiceDate": "date", "PaidDate": "date", "InsertDate": "date", "Amount": "double", "PaidAmount": "double"}
+    filled = [tuple(r[columns[c]] if c in columns else None for c in TRANSACTION_SOURCE_COLUMNS) for r in rows]
+    return spark.createDataFrame(filled, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in TRANSACTION_SOURCE_COLUMNS))
+
+
+def test_the_two_latest_distinct_versions_are_compared(spark):
+    rng = random.Random(5)
+    ids = [None, *(f"t{n}" for n in range(60)), *["hot"] * 30]
+    rows = [(rng.choice(ids), rng.choice(["a", "a", "b", None]), date(2026, 1, rng.randrange(1, 4)), rng.choice([None, 1.0, 2.0]), rng.choice([None, "x", "y"])) for _ in range(300)]
+    rows += rows[:40] + [("once", "a", date(2026, 1, 1), 1.0, "x"), *[("copied", "a", date(2026, 1, 1), 1.0, None)] * 9]
+    versions = {}
+    for r in {r for r in rows if r[0] is not None and r[1] is not None}:
+        versions.setdefault(f"{r[0]}-{r[1]}", []).append(r)
+    expected = set()
+    for key, found in versions.items():
+        if len(found) > 1:
+            *_, old, new = sorted(found, key=lambda r: [_null_low(v) for v in r[2:]])
+            pairs = list(zip(old[3:], new[3:], strict=True))
+            changed = sum(a != b for a, b in pairs)
+            expected.add((key, any(None not in p and p[0] != p[1] for p in pairs), changed > 0, changed))
+    assert Counter(tuple(r) for r in change_detection_comparison(_billing_lines(spark, rows)).collect()) == Counter(expected)
+
+
+def test_versions_are_compared_without_joining_the_lines_to_themselves(spark):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        change_detection_comparison(_billing_lines(spark, [("t", "a", date(2026, 1, 1), 1.0, "x")])).explain("simple")
+    assert "SortMergeJoin" not in plan.getvalue()
