@@ -112,7 +112,8 @@ def _entries(fact: DataFrame) -> DataFrame:
 
     both = F.array(*[F.struct(cents(a).alias("cents"), F.col(d).alias("on"), F.lit(s).alias("sign")) for a, d, s in (("Amount", "ServiceDate", 1), ("PaidAmount", "PaidDate", -1))])
     entries = fact.select(F.col("FK_PatientID").alias("patient_key"), F.col("TransactionID").alias("line"), F.inline(both)).where("cents <> 0")
-    return entries.select("patient_key", "line", F.coalesce("on", F.lit(_NO_DATE)).alias("on"), (F.col("cents") * F.col("sign") > 0).alias("is_debt"), F.abs("cents").alias("cents"))
+    entries = entries.select("patient_key", "line", F.coalesce("on", F.lit(_NO_DATE)).alias("on"), (F.col("cents") * F.col("sign") > 0).alias("is_debt"), F.abs("cents").alias("cents"))
+    return entries.where("patient_key IS NOT NULL AND is_debt IS NOT NULL")
 
 
 def payment_allocation(fact: DataFrame, matched_at_once: int = MATCHED_AT_ONCE) -> DataFrame:
@@ -126,13 +127,15 @@ def payment_allocation(fact: DataFrame, matched_at_once: int = MATCHED_AT_ONCE)
     """
     entries = _entries(fact)
     side = ["patient_key", "is_debt"]
-    days = entries.groupBy(*side, "on").agg(F.sum("cents").alias("cents"), F.count("*").alias("entries"))
+    in_day = Window.partitionBy(*side, "on").orderBy("line", "cents")
+    placed = entries.withColumn("in_day", F.sum("cents").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A day's last entry holds its totals.  Taken from there, days and entries come out of one shuffle of the fact.
+    days = placed.withColumns({"entries": F.row_number().over(in_day), "goes_on": F.lead(F.lit(True), default=False).over(in_day)})
+    days = days.where("NOT goes_on").select(*side, "on", F.col("in_day").alias("cents"), "entries")
     earlier, patient = Window.partitionBy(*side).orderBy("on"), Window.partitionBy("patient_key")
     # A span holds about matched_at_once entries of average size; each entry is cut at span edges.
     width = F.ceil(F.sum("cents").over(patient) / F.ceil(F.sum("entries").over(patient) / matched_at_once))
     days = days.select(*side, "on", (F.sum("cents").over(earlier) - F.col("cents")).alias("before"), width.alias("width"))
-    in_day = Window.partitionBy(*side, "on").orderBy("line", "cents")
-    placed = entries.withColumn("in_day", F.sum("cents").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     placed = placed.join(days, [*side, "on"]).withColumn("end", F.col("before") + F.col("in_day"))
     pieces = placed.select("patient_key", "line", "is_debt", "end", "width", F.expr("explode(sequence((end - cents) div width, (end - 1) div width)) AS span"))
     pieces = pieces.withColumn("end", F.least("end", (F.col("span") + 1) * F.col("width")))

@@ -105,6 +105,16 @@ def test_settlement_joins_lines_only_once(spark):
     assert plan.getvalue().count("Join") == 1
 
 
+def test_settlement_shuffles_the_entries_of_a_fact_once(spark):
+    columns = "FK_PatientID string, TransactionID string, Amount double, ServiceDate date, PaidAmount double, PaidDate date"
+    lines = [("p", "t", 1.0, date(2026, 1, 1), 1.0, date(2026, 1, 2)), (None, "u", 2.0, date(2026, 1, 1), 2.0, None)]
+    found = payments.payment_allocation(spark.createDataFrame(lines, columns))
+    assert [tuple(r) for r in found.collect()] == [("p", "t", "t", 100)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain("simple")
+    assert "ReusedExchange" in plan.getvalue()
+
+
 # --- survival and reach ---------------------------------------------------------------------
 
 
